@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 _INNER_SPACE = re.compile(r"\s+")
@@ -20,7 +21,7 @@ def _normalise(text: str | None) -> str | None:
     return _INNER_SPACE.sub(" ", composed.strip()).casefold()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _normalise_batch(names: pd.Series) -> pd.Series:
     return names.map(_normalise, na_action="ignore")
 

@@ -103,12 +103,20 @@ def monthly_account_balances(
     The balance starts from zero at the start of the period; months without
     movements have no row.
     """
+    exact = monthly_balances_exact(ledger, start, end, whole_end_day, credit_types)
+    return exact.select("account_id", "month", F.col("account_balance").cast("double").alias("account_balance"))
+
+
+def monthly_balances_exact(
+    ledger: DataFrame,
+    start: dt.date = PERIOD_START,
+    end: dt.date = PERIOD_END,
+    whole_end_day: bool = True,
+    credit_types: tuple[str, ...] = CREDIT_TYPES,
+) -> DataFrame:
+    """``monthly_account_balances`` with the balance as an exact decimal."""
     net = monthly_net_change_exact(ledger, start, end, whole_end_day, credit_types)
-    return net.select(
-        "account_id",
-        "month",
-        running_balances(net).cast("double").alias("account_balance"),
-    )
+    return net.select("account_id", "month", running_balances(net).alias("account_balance"))
 
 
 def monthly_account_balances_compat(ledger_flat: DataFrame) -> DataFrame:
