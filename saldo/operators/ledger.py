@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saldo.functions.keys import parse_time_key
 from saldo.functions.labels import pix_direction_type, status_or_null
@@ -65,12 +66,15 @@ def movement_rows(transfer_ins: DataFrame, transfer_outs: DataFrame, pix_movemen
                 F.col(source.completed).cast("string").alias("completed_raw"),
                 F.col("status").alias("status_raw"),
                 kind.alias("direction_type"),
+                parse_time_key(source.requested, _is_integral(df, source.requested)).alias("requested_key"),
+                parse_time_key(source.completed, _is_integral(df, source.completed)).alias("completed_key"),
             )
         )
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return rows.withColumn("requested_key", parse_time_key("requested_raw")).withColumn(
-        "completed_key", parse_time_key("completed_raw")
-    )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _is_integral(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, T.IntegralType)
 
 
 def _kept() -> F.Column:
@@ -133,12 +137,10 @@ def attach_timestamps(rows: DataFrame, d_time: DataFrame) -> DataFrame:
     lookup = time_lookup(d_time)
     requested = lookup.select(F.col("time_id").alias("_rk"), F.col("action_timestamp").alias("requested_at"))
     completed = lookup.select(F.col("time_id").alias("_ck"), F.col("action_timestamp").alias("completed_at"))
-    return (
-        rows.join(requested, rows["requested_key"] == requested["_rk"], "left")
-        .drop("_rk")
-        .join(completed, F.col("completed_key") == completed["_ck"], "left")
-        .drop("_ck")
+    joined = rows.join(requested, rows["requested_key"] == requested["_rk"], "left").join(
+        completed, F.col("completed_key") == completed["_ck"], "left"
     )
+    return joined.select(*rows.columns, "requested_at", "completed_at")
 
 
 def resolve_time_keys(

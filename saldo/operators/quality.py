@@ -145,7 +145,8 @@ def check_primary_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str]
 
 
 def _reference_keys(df: DataFrame, ref: Reference) -> DataFrame:
-    value = parse_time_key(ref.child_column) if ref.as_time_key else F.col(ref.child_column).cast("bigint")
+    integral = isinstance(df.schema[ref.child_column].dataType, T.IntegralType)
+    value = parse_time_key(ref.child_column, integral) if ref.as_time_key else F.col(ref.child_column).cast("bigint")
     return df.select(value.alias("_key"))
 
 

@@ -204,7 +204,7 @@ INGESTION_CHECK_NAMES = (*EXTRACT_TABLES, "transfer_out")
 
 def check_ingestion(spark: SparkSession, root: str) -> DataFrame:
     session = isolated(spark)
-    register_extracts(read_extracts(session, root))
+    register_extracts(read_extracts(session, root, typed=False))
     return quality.check_ingestion(session, INGESTION_CHECK_NAMES)
 
 
@@ -212,7 +212,7 @@ CHECK_INGESTION_SQL = quality.check_ingestion_sql(INGESTION_CHECK_NAMES)
 
 
 def check_schema(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_schema(spark, read_extracts(spark, root).as_dict())
+    return quality.check_schema(spark, read_extracts(spark, root, typed=False).as_dict())
 
 
 def check_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -409,7 +409,7 @@ def retire_legacy_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     session = isolated(spark)
-    register_extracts(read_extracts(session, root))
+    register_extracts(read_extracts(session, root, typed=False))
     return catalog.table_inventory(session)
 
 

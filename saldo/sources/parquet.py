@@ -2,45 +2,65 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldo.schemas import EXTRACT_TABLES
+from saldo.schemas import EXTRACT_TABLES, TABLES
 
 
-@dataclass(frozen=True)
 class Extracts:
-    """The twelve extract tables of one delivery, as lazy DataFrames."""
-
-    country: DataFrame
-    state: DataFrame
-    city: DataFrame
-    customers: DataFrame
-    accounts: DataFrame
-    d_time: DataFrame
-    d_month: DataFrame
-    d_year: DataFrame
-    d_weekday: DataFrame
-    transfer_ins: DataFrame
-    transfer_outs: DataFrame
-    pix_movements: DataFrame
+    """The twelve extract tables of one delivery, each loaded on first use.
+
+    Loading is lazy so a job touching three tables does not pay for planning
+    twelve scans.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame], names: tuple[str, ...] = EXTRACT_TABLES):
+        self._loader = loader
+        self._names = names
+        self._loaded: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._loaded:
+            self._loaded[name] = self._loader(name)
+        return self._loaded[name]
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: self.table(name) for name in self._names}
+
+    country = property(lambda self: self.table("country"))
+    state = property(lambda self: self.table("state"))
+    city = property(lambda self: self.table("city"))
+    customers = property(lambda self: self.table("customers"))
+    accounts = property(lambda self: self.table("accounts"))
+    d_time = property(lambda self: self.table("d_time"))
+    d_month = property(lambda self: self.table("d_month"))
+    d_year = property(lambda self: self.table("d_year"))
+    d_weekday = property(lambda self: self.table("d_weekday"))
+    transfer_ins = property(lambda self: self.table("transfer_ins"))
+    transfer_outs = property(lambda self: self.table("transfer_outs"))
+    pix_movements = property(lambda self: self.table("pix_movements"))
+
 
+def read_table(spark: SparkSession, root: str, name: str, typed: bool = True) -> DataFrame:
+    """One table stored as ``<root>/<name>.parquet``.
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    ``typed`` reads with the table's contract schema, which skips reading
+    file footers while planning; columns the files lack would read as null,
+    so audit a new delivery with ``check_schema`` (which reads untyped) first.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if typed and name in TABLES:
+        return spark.read.schema(TABLES[name]).parquet(path)
+    return spark.read.parquet(path)
 
 
-def read_extracts(spark: SparkSession, root: str) -> Extracts:
-    """All extract tables below ``root``, one ``<name>.parquet`` each."""
-    return Extracts(**{name: read_table(spark, root, name) for name in EXTRACT_TABLES})
+def read_extracts(spark: SparkSession, root: str, typed: bool = True) -> Extracts:
+    """All extract tables below ``root``, one ``<name>.parquet`` each, loaded lazily."""
+    return Extracts(lambda name: read_table(spark, root, name, typed))
 
 
 def register_extracts(extracts: Extracts) -> None:
@@ -51,4 +71,4 @@ def register_extracts(extracts: Extracts) -> None:
 
 def extracts_from_catalog(spark: SparkSession) -> Extracts:
     """The extract tables as currently registered in the session catalog."""
-    return Extracts(**{name: spark.table(name) for name in EXTRACT_TABLES})
+    return Extracts(spark.table)
