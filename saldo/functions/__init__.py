@@ -16,12 +16,14 @@ from saldo.functions.labels import (
     type_total,
 )
 from saldo.functions.money import format_currency
+from saldo.functions.time import local_timestamp
 from saldo.functions.text import normalise_name
 
 __all__ = [
     "CREDIT_TYPES",
     "FLAT_CREDIT_TYPES",
     "format_currency",
+    "local_timestamp",
     "normalise_name",
     "parse_time_key",
     "pix_direction_type",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.keys import strip_blanks
+from saldo.functions.time import local_timestamp
 from saldo.functions.labels import REPORT_TYPES, signed_amount, type_total
 from saldo.operators.ledger import (
     CONSOLIDATE_TRANSACTIONS_SQL,
@@ -156,7 +157,7 @@ def dormant_accounts(
 ) -> DataFrame:
     """Accounts with no ledger movement requested in the period, with their last earlier request time."""
     requested = F.col("requested_at")
-    before = requested < F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    before = requested < local_timestamp(start)
     activity = (
         ledger.where(requested.isNotNull() & F.col("account_id").isNotNull())
         .groupBy("account_id")
@@ -197,7 +198,7 @@ def dense_month_end_balances(
     running = _zero()
     for i in range(len(months)):
         running = running + F.coalesce(F.col(f"_n{i}"), _zero())
-        balances.append(F.struct(F.lit(months[i]).alias("month"), running.cast("double").alias("month_end_balance")))
+        balances.append(F.struct(F.lit(months[i].isoformat()).cast("date").alias("month"), running.cast("double").alias("month_end_balance")))
     return joined.select("account_id", F.explode(F.array(*balances)).alias("_b")).select(
         "account_id", "_b.month", "_b.month_end_balance"
     )

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.labels import CREDIT_TYPES, FLAT_CREDIT_TYPES, REPORT_TYPES, signed_amount, type_total
+from saldo.functions.time import local_timestamp
 from saldo.operators.ledger import UNIFY_TRANSACTIONS_FLAT_SQL, UNIFY_TRANSACTIONS_SQL
 from saldo.operators.ranking import rank_descending
 
@@ -42,11 +43,11 @@ def in_period(
     With ``whole_end_day`` the period includes all of ``end``; without it, it
     stops at midnight at the start of ``end``, as a bare date bound does.
     """
-    lower = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    lower = local_timestamp(start)
     if whole_end_day:
-        upper = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+        upper = local_timestamp(end + dt.timedelta(days=1))
         return (requested_at >= lower) & (requested_at < upper)
-    upper = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    upper = local_timestamp(end)
     return (requested_at >= lower) & (requested_at <= upper)
 
 
@@ -66,7 +67,7 @@ def monthly_net_change_exact(
     if "request_month" in ledger.columns:
         # A ledger stored partitioned by request month: prune partitions too.
         rows = rows.where(
-            (F.col("request_month") >= F.lit(start.replace(day=1))) & (F.col("request_month") <= F.lit(end))
+            (F.col("request_month") >= F.lit(start.replace(day=1).isoformat()).cast("date")) & (F.col("request_month") <= F.lit(end.isoformat()).cast("date"))
         )
     return rows.groupBy("account_id", _month(F.col("requested_at")).alias("month")).agg(
         F.sum(signed_amount(credit_types)).alias("net_change")
@@ -125,7 +126,7 @@ def monthly_account_balances_compat(ledger_flat: DataFrame) -> DataFrame:
     return monthly_account_balances(ledger_flat, whole_end_day=False, credit_types=FLAT_CREDIT_TYPES)
 
 
-def _type_totals() -> list[Column]:
+def report_type_totals() -> list[Column]:
     return [type_total(kind).alias(name) for kind, name in zip(REPORT_TYPES, TOTAL_COLUMNS)]
 
 
@@ -135,7 +136,7 @@ def _as_double(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 def daily_totals_exact(ledger: DataFrame) -> DataFrame:
     """Per request date: the four type totals as exact decimals; null dates form one row."""
-    return ledger.groupBy(F.to_date("requested_at").alias("transaction_date")).agg(*_type_totals())
+    return ledger.groupBy(F.to_date("requested_at").alias("transaction_date")).agg(*report_type_totals())
 
 
 def daily_transactions_report(ledger: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def daily_transactions_report(ledger: DataFrame) -> DataFrame:
 
 def account_type_totals(ledger: DataFrame) -> DataFrame:
     """Per ledger account: the four type totals as exact decimals."""
-    return ledger.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(*_type_totals())
+    return ledger.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(*report_type_totals())
 
 
 def customer_totals_exact(customers: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -13,15 +13,18 @@ busiest account for one-account views.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.operators import analysis, approx, identity, insights, ledger, quality, reports, tables
 from saldo.plans import migration, publishing
-from saldo.schemas import BANK_TABLES, EXTRACT_TABLES, TABLES, spark_type_name
-from saldo.sources import catalog, csv
-from saldo.sources.parquet import Extracts, read_extracts, register_extracts
+from saldo.schemas import BANK_TABLES, EXTRACT_TABLES, MOVEMENT_TABLES, ORDERS, TABLES, spark_type_name
+from saldo.sources import catalog, csv, synthetic
+from saldo.sources.parquet import Extracts, read_extracts, read_table, register_extracts
 from saldo.storage import new_run_dir
+from saldo.streaming import ledger_stream as stream
 
 
 def isolated(spark: SparkSession) -> SparkSession:
@@ -461,3 +464,94 @@ FROM (VALUES {", ".join(
 """
 
 EXPORT_CSV_SQL = f"SELECT {', '.join(TABLES['customers'].fieldNames())} FROM customers"
+
+
+# Streaming jobs: the movement tables of the delivery are read as file streams.
+
+
+def _delivery_streams(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    folders = {table: root for table in MOVEMENT_TABLES}
+    patterns = {table: f"{table}.parquet" for table in MOVEMENT_TABLES}
+    return stream.movement_streams(spark, folders, patterns)
+
+
+def streaming_ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "stream_ledger")
+    d_time = read_table(spark, root, "d_time")
+    stream.streaming_ledger_ingest(_delivery_streams(spark, root), d_time, f"{base}/ledger", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/ledger").select(*ledger.LEDGER_COLUMNS)
+
+
+def streaming_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "stream_daily")
+    d_time = read_table(spark, root, "d_time")
+    stream.streaming_daily_totals(_delivery_streams(spark, root), d_time, f"{base}/daily", f"{base}/checkpoint")
+    return stream.read_daily_totals(spark, f"{base}/daily")
+
+
+def streaming_account_balances(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "stream_balances")
+    d_time = read_table(spark, root, "d_time")
+    stream.streaming_monthly_net_change(_delivery_streams(spark, root), d_time, f"{base}/net", f"{base}/checkpoint")
+    return stream.read_account_balances(spark, f"{base}/net")
+
+
+# Synthetic data: each generator is sized by the delivery table it stands in for.
+
+GENERATOR_SEED = 20240101
+GENERATOR_AS_OF = dt.datetime(2021, 1, 15)
+
+
+def _rows(df: DataFrame) -> int:
+    return df.count()
+
+
+def generate_geography(spark: SparkSession, root: str) -> DataFrame:
+    x = read_extracts(spark, root)
+    return synthetic.generate_geography(
+        spark, _rows(x.country), _rows(x.state), _rows(x.city), GENERATOR_SEED
+    )
+
+
+def generate_customers(spark: SparkSession, root: str) -> DataFrame:
+    x = read_extracts(spark, root)
+    return synthetic.generate_customers(spark, x.city, _rows(x.customers), GENERATOR_SEED)
+
+
+def generate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    x = read_extracts(spark, root)
+    return synthetic.generate_accounts(spark, x.customers, _rows(x.accounts), GENERATOR_SEED, GENERATOR_AS_OF)
+
+
+def generate_transfers(spark: SparkSession, root: str) -> DataFrame:
+    x = read_extracts(spark, root)
+    return synthetic.generate_transfers(
+        spark, x.accounts, _rows(x.transfer_ins), _rows(x.transfer_outs), GENERATOR_SEED
+    )
+
+
+def generate_pix_movements(spark: SparkSession, root: str) -> DataFrame:
+    x = read_extracts(spark, root)
+    return synthetic.generate_pix_movements(spark, x.accounts, _rows(x.pix_movements), GENERATOR_SEED)
+
+
+def generate_calendar(spark: SparkSession, root: str) -> DataFrame:
+    x = read_extracts(spark, root)
+    weeks = x.d_time.select("week_id").distinct()
+    return synthetic.generate_calendar(
+        spark, _rows(x.d_month), _rows(x.d_year), _rows(weeks), _rows(x.d_weekday), GENERATOR_AS_OF
+    )
+
+
+def generate_time_dimension(spark: SparkSession, root: str) -> DataFrame:
+    x = read_extracts(spark, root)
+    return synthetic.generate_time_dimension(spark, max(2000, _rows(x.d_time)), GENERATOR_AS_OF)
+
+
+def generate_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders as many as the delivery's customers, written as a CSV extract and read back."""
+    x = read_extracts(spark, root)
+    orders = synthetic.generate_orders(spark, _rows(x.customers), GENERATOR_SEED, GENERATOR_AS_OF)
+    target = new_run_dir(spark, "orders") + "/orders"
+    csv.export_csv(orders, target)
+    return csv.read_exported_csv(spark, target, ORDERS)

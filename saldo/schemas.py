@@ -95,6 +95,20 @@ LEDGER = _struct(
 
 BANK_TABLES: dict[str, T.StructType] = {**TABLES, "transactions": LEDGER}
 
+# Product orders of the demo dashboard, written as a CSV extract.
+ORDERS = _struct(
+    ("datetime", TIMESTAMP),
+    ("id", STRING),
+    ("customer_id", BIGINT),
+    ("customer_name", STRING),
+    ("product_id", BIGINT),
+    ("product_name", STRING),
+    ("quantity", BIGINT),
+    ("amount", MONEY),
+    ("delivery_country", STRING),
+    ("status", STRING),
+)
+
 # The tables an extract delivery must contain, in load order.
 EXTRACT_TABLES: tuple[str, ...] = tuple(TABLES)
 
