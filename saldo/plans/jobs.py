@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.operators import analysis, approx, identity, insights, ledger, quality, reports, tables
+from saldo.operators import analysis, approx, identity, insights, ledger, models, quality, reports, tables
 from saldo.plans import migration, publishing
 from saldo.schemas import BANK_TABLES, EXTRACT_TABLES, MOVEMENT_TABLES, ORDERS, TABLES, spark_type_name
 from saldo.sources import catalog, csv, synthetic
@@ -555,3 +555,17 @@ def generate_orders(spark: SparkSession, root: str) -> DataFrame:
     target = new_run_dir(spark, "orders") + "/orders"
     csv.export_csv(orders, target)
     return csv.read_exported_csv(spark, target, ORDERS)
+
+
+# Model-based scores.
+
+
+def movement_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    """Failure risk of every movement, from a model trained on the delivery's labelled movements."""
+    x = read_extracts(spark, root)
+    consolidated = ledger.consolidate_transactions(*_movements(x), x.d_time)
+    return models.movement_failure_model(consolidated, x.accounts).scores
+
+
+def movement_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return models.movement_anomaly_scores(_ledger(read_extracts(spark, root)))
