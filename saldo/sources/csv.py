@@ -28,6 +28,12 @@ from saldo.schemas import TABLES
 # quoted empty fields stay empty strings.
 _READ_NULL = "\u0000"
 
+INVALID_COLUMN = "_invalid_values"
+
+
+class InvalidValueError(ValueError):
+    """A CSV value does not fit its column's contract type."""
+
 
 def list_csv_files(spark: SparkSession, root: str) -> list[str]:
     """Every ``*.csv`` file below ``root``, recursively, as full paths.
@@ -74,13 +80,16 @@ def read_csv_table(
     contract: T.StructType | None = None,
     multi_line: bool = True,
     header_threads: int = 8,
+    with_invalid_count: bool = False,
 ) -> DataFrame:
     """One table from CSV files with header rows, columns bound by header name.
 
     With a contract, its columns are cast to their types (strictly) and come
     first in contract order; extra columns follow as text and missing ones are
     simply absent. Without a contract, column types are inferred.
-    ``multi_line`` allows quoted line breaks inside fields.
+    ``multi_line`` allows quoted line breaks inside fields. With
+    ``with_invalid_count`` an extra column counts the row's values that do
+    not fit their contract type.
     """
     if not files:
         raise ValueError("no CSV files to read")
@@ -104,9 +113,15 @@ def read_csv_table(
         text_schema = T.StructType([T.StructField(name, T.StringType(), True) for name in header])
         raw = _csv_reader(spark, multi_line).schema(text_schema).csv(paths)
         columns = []
+        invalid = []
         for name in ordered:
             value = F.col(name) if name in header else F.lit(None).cast("string")
-            columns.append(value.cast(types.get(name, T.StringType())).alias(name))
+            target = types.get(name, T.StringType())
+            columns.append(value.cast(target).alias(name))
+            if name in header and target != T.StringType():
+                invalid.append((value.isNotNull() & value.try_cast(target).isNull()).cast("int"))
+        if with_invalid_count:
+            columns.append(reduce(lambda a, b: a + b, invalid, F.lit(0)).alias(INVALID_COLUMN))
         parts.append(raw.select(*columns))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
@@ -128,23 +143,26 @@ def ingest_csv_folders(
     """
     from saldo.sources.catalog import save_table
 
-    results = []
+    rows = []
     for name, files in sorted(discover_csv_folders(spark, root).items()):
-        table = read_csv_table(spark, files, contracts.get(name), multi_line)
+        contract = contracts.get(name)
         if store_root is not None:
-            table = save_table(table, name, f"{store_root.rstrip('/')}/{name}")
-        else:
-            table.createOrReplaceTempView(name)
-        results.append((name, table, len(table.columns)))
-    counts = [
-        t.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count", F.lit(width).cast("bigint").alias("column_count")
-        )
-        for name, t, width in results
-    ]
-    if not counts:
-        return spark.createDataFrame([], "table_name string, row_count bigint, column_count bigint")
-    return reduce(lambda a, b: a.unionByName(b), counts)
+            # The stored write casts strictly and fails on a bad value; the
+            # count then comes from the Parquet copy.
+            table = save_table(read_csv_table(spark, files, contract, multi_line), name, f"{store_root.rstrip('/')}/{name}")
+            rows.append((name, table.count(), len(table.columns)))
+            continue
+        checked = read_csv_table(spark, files, contract, multi_line, with_invalid_count=contract is not None)
+        table = checked.drop(INVALID_COLUMN)
+        table.createOrReplaceTempView(name)
+        if contract is None:
+            rows.append((name, table.count(), len(table.columns)))
+            continue
+        found = checked.agg(F.count(F.lit(1)).alias("n"), F.sum(INVALID_COLUMN).alias("bad")).first()
+        if found["bad"]:
+            raise InvalidValueError(f"{found['bad']} value(s) in {name!r} do not fit the contract types")
+        rows.append((name, found["n"], len(table.columns)))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count bigint")
 
 
 def load_csv_table(
