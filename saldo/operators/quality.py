@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,10 +144,17 @@ def check_primary_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str]
     return _union(frames)
 
 
-def _reference_keys(df: DataFrame, ref: Reference) -> DataFrame:
-    integral = isinstance(df.schema[ref.child_column].dataType, T.IntegralType)
-    value = parse_time_key(ref.child_column, integral) if ref.as_time_key else F.col(ref.child_column).cast("bigint")
-    return df.select(value.alias("_key"))
+def _reference_key(df: DataFrame, ref: Reference) -> Column:
+    column = ref.child_column
+    if ref.as_time_key:
+        return parse_time_key(column, isinstance(df.schema[column].dataType, T.IntegralType))
+    return F.col(column).cast("bigint")
+
+
+def _tagged_keys(df: DataFrame, pairs: list[tuple[str, Column]]) -> DataFrame:
+    """One scan of ``df`` giving a (reference, key) row for every pair."""
+    tagged = F.explode(F.array(*[F.struct(F.lit(name).alias("child"), key.alias("_key")) for name, key in pairs]))
+    return df.select(tagged.alias("_t")).select("_t.child", "_t._key").where(F.col("_key").isNotNull())
 
 
 def check_foreign_keys(
@@ -155,22 +162,36 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Per declared reference, child rows whose non-null reference has no parent.
 
-    Child keys are counted per value first, so each child table shrinks to its
-    distinct keys before the anti join with the parent's keys. Time keys held
-    as text refer only when they parse.
+    Each child table is scanned once: all its references become
+    (reference, key) rows, counted per distinct key with map-side combining.
+    Each parent key column is scanned once too, tagged with every reference
+    that points at it. One anti join on (reference, key) then finds the
+    missing parents. Time keys held as text refer only when they parse.
     """
-    frames = []
-    for ref in references:
-        child = _reference_keys(tables[ref.child_table], ref).where(F.col("_key").isNotNull())
-        per_key = child.groupBy("_key").agg(F.count(F.lit(1)).alias("_rows"))
-        parent = tables[ref.parent_table].select(F.col(ref.parent_column).cast("bigint").alias("_key"))
-        missing = per_key.join(parent.where(F.col("_key").isNotNull()), "_key", "left_anti")
-        frames.append(
-            missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("missing_rows")).select(
-                F.lit(ref.child).alias("child"), F.lit(ref.parent).alias("parent"), "missing_rows"
-            )
-        )
-    return _union(frames)
+    refs = list(references)
+    by_child: dict[str, list[Reference]] = {}
+    by_parent: dict[tuple[str, str], list[Reference]] = {}
+    for ref in refs:
+        by_child.setdefault(ref.child_table, []).append(ref)
+        by_parent.setdefault((ref.parent_table, ref.parent_column), []).append(ref)
+    children = _union(
+        [_tagged_keys(tables[t], [(r.child, _reference_key(tables[t], r)) for r in group]) for t, group in by_child.items()]
+    )
+    per_key = children.groupBy("child", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+    parents = _union(
+        [
+            _tagged_keys(tables[table], [(r.child, F.col(column).cast("bigint")) for r in group])
+            for (table, column), group in by_parent.items()
+        ]
+    )
+    missing = per_key.join(parents, ["child", "_key"], "left_anti").groupBy("child").agg(
+        F.sum("_rows").alias("missing_rows")
+    )
+    spark = children.sparkSession
+    declared = spark.createDataFrame([(r.child, r.parent) for r in refs], "child string, parent string")
+    return declared.join(missing, "child", "left").select(
+        "child", "parent", F.coalesce(F.col("missing_rows"), F.lit(0)).cast("bigint").alias("missing_rows")
+    )
 
 
 # Reports whose emptiness is an error; the others only warn.
