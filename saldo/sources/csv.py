@@ -132,6 +132,7 @@ def ingest_csv_folders(
     contracts: Mapping[str, T.StructType] = TABLES,
     store_root: str | None = None,
     multi_line: bool = True,
+    table_threads: int = 8,
 ) -> DataFrame:
     """Load every CSV folder below ``root`` as a table named after the folder.
 
@@ -143,25 +144,29 @@ def ingest_csv_folders(
     """
     from saldo.sources.catalog import save_table
 
-    rows = []
-    for name, files in sorted(discover_csv_folders(spark, root).items()):
+    def load(name: str, files: list[str]) -> tuple[str, int, int]:
         contract = contracts.get(name)
         if store_root is not None:
             # The stored write casts strictly and fails on a bad value; the
             # count then comes from the Parquet copy.
-            table = save_table(read_csv_table(spark, files, contract, multi_line), name, f"{store_root.rstrip('/')}/{name}")
-            rows.append((name, table.count(), len(table.columns)))
-            continue
+            typed = read_csv_table(spark, files, contract, multi_line)
+            table = save_table(typed, name, f"{store_root.rstrip('/')}/{name}")
+            return name, table.count(), len(table.columns)
         checked = read_csv_table(spark, files, contract, multi_line, with_invalid_count=contract is not None)
         table = checked.drop(INVALID_COLUMN)
         table.createOrReplaceTempView(name)
         if contract is None:
-            rows.append((name, table.count(), len(table.columns)))
-            continue
+            return name, table.count(), len(table.columns)
         found = checked.agg(F.count(F.lit(1)).alias("n"), F.sum(INVALID_COLUMN).alias("bad")).first()
         if found["bad"]:
             raise InvalidValueError(f"{found['bad']} value(s) in {name!r} do not fit the contract types")
-        rows.append((name, found["n"], len(table.columns)))
+        return name, found["n"], len(table.columns)
+
+    folders = sorted(discover_csv_folders(spark, root).items())
+    # Tables load concurrently: Spark schedules the jobs of all threads
+    # together, so small tables do not wait behind large ones.
+    with ThreadPoolExecutor(max_workers=max(1, min(table_threads, len(folders)))) as pool:
+        rows = list(pool.map(lambda item: load(*item), folders))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count bigint")
 
 
