@@ -25,12 +25,20 @@ def select_table(df: DataFrame, contract: T.StructType) -> DataFrame:
     return df.select(*contract.fieldNames())
 
 
-def select_filtered(df: DataFrame, equals: Mapping[str, object]) -> DataFrame:
-    """Rows where every ``column == value`` holds. Exact comparison; null never matches."""
-    if not equals:
+def select_filtered(
+    df: DataFrame, equals: Mapping[str, object] | None = None, condition: ColumnLike | None = None
+) -> DataFrame:
+    """Rows where every ``column == value`` holds and, if given, ``condition`` too.
+
+    Equality is exact (case and spaces count) and a null never matches.
+    ``condition`` is any predicate, as a Column or SQL expression text.
+    """
+    tests = [F.col(c) == F.lit(v) for c, v in (equals or {}).items()]
+    if condition is not None:
+        tests.append(_expr(condition))
+    if not tests:
         return df
-    condition = reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in equals.items()])
-    return df.where(condition)
+    return df.where(reduce(lambda a, b: a & b, tests))
 
 
 def select_joined(df: DataFrame, joins: Sequence[tuple[DataFrame, ColumnLike | Sequence[str], str]]) -> DataFrame:

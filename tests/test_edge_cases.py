@@ -145,3 +145,19 @@ def test_last_balance_equals_signed_sum(bank):
     for r in balances.orderBy("month").collect():
         last[r["account_id"]] = r["account_balance"]
     assert last == totals
+
+
+def test_generic_table_operators(bank):
+    from saldo.operators import tables
+
+    customers = bank.customers
+    assert tables.select_filtered(customers, {"first_name": "Ana"}).count() == 1
+    assert tables.select_filtered(customers, condition="last_name IS NULL").count() == 1
+    assert tables.select_filtered(customers, {"first_name": "Rui"}, "customer_id = 2").count() == 1
+    grouped = tables.select_grouped(
+        bank.accounts, ["customer_id"], {"n": "count(*)"}, having="n > 1", order_by=["customer_id"]
+    ).collect()
+    assert [(r["customer_id"], r["n"]) for r in grouped] == [(1, 2), (2, 2)]
+    assert tables.select_limited(bank.accounts, 0).count() == 4
+    first = tables.select_limited(bank.accounts, 2, order_by=["account_id"]).collect()
+    assert [r["account_id"] for r in first] == [10, 11]
