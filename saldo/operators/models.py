@@ -10,8 +10,8 @@ movement's source and id, so it never depends on partitioning.
 
 ``movement_anomaly_scores`` flags amounts far from their account's usual
 amounts, with a robust z-score: distance to the account's median in units of
-its median absolute deviation. Medians come from mergeable quantile
-sketches, so the busiest account is summarised map-side like any other.
+its interquartile spread. Quantiles come from mergeable sketches, so the
+busiest account is summarised map-side like any other.
 """
 
 from __future__ import annotations
@@ -107,33 +107,32 @@ def movement_anomaly_scores(
     """Robust z-score of every ledger amount against its account's history.
 
     Amounts are long-tailed (cents to millions), so they are compared on a
-    signed log scale, ``sign(a) * ln(1 + |a|)``. robust_z is the distance to
-    the account's median in units of 1.4826 times its median absolute
-    deviation (the modified z-score); a movement is an anomaly when robust_z
-    exceeds ``threshold`` and the account has at least ``min_history``
-    movements. When an account's amounts barely vary (deviation 0), any
-    amount off its median counts as infinitely far.
+    signed log scale, ``sign(a) * ln(1 + |a|)``. Per account one quantile
+    sketch gives the median and the interquartile range; robust_z is the
+    distance to the median in units of IQR / 1.349 (the normal-consistent
+    spread), and a movement is an anomaly when robust_z exceeds ``threshold``
+    and the account has at least ``min_history`` movements. When an account's
+    amounts barely vary (IQR 0), any amount off its median counts as
+    infinitely far. One aggregation and one join back to the rows: the
+    per-account statistics are one row per account, and adaptive execution
+    splits the busiest account's rows across tasks in the join.
     """
     scale = F.signum("amount") * F.log1p(F.abs("amount"))
     rows = ledger.where(F.col("account_id").isNotNull()).select(
         "transaction_id", "account_id", F.col("amount").cast("double").alias("amount"), scale.alias("_x")
     )
-    medians = rows.groupBy("account_id").agg(
-        F.percentile_approx("_x", 0.5, accuracy).alias("_median"),
+    stats = rows.groupBy("account_id").agg(
+        F.percentile_approx("_x", [0.25, 0.5, 0.75], accuracy).alias("_q"),
         F.count(F.lit(1)).alias("history"),
     )
-    with_median = rows.join(medians, "account_id")
-    spread = with_median.groupBy("account_id").agg(
-        F.percentile_approx(F.abs(F.col("_x") - F.col("_median")), 0.5, accuracy).alias("_mad")
-    )
-    scored = with_median.join(spread, "account_id")
-    distance = F.abs(F.col("_x") - F.col("_median"))
+    scored = rows.join(stats, "account_id")
+    median = F.col("_q")[1]
+    spread = (F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349)
+    distance = F.abs(F.col("_x") - median)
     robust_z = (
-        F.when(F.col("_mad") > 0, distance / (F.lit(1.4826) * F.col("_mad")))
-        .when(distance > 0, F.lit(float("inf")))
-        .otherwise(F.lit(0.0))
+        F.when(spread > 0, distance / spread).when(distance > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))
     )
-    typical = F.signum("_median") * F.expm1(F.abs("_median"))
+    typical = F.signum(median) * F.expm1(F.abs(median))
     return scored.select(
         "transaction_id",
         "account_id",

@@ -121,7 +121,7 @@ def monthly_balances_exact(
 
 
 def monthly_account_balances_compat(ledger_flat: DataFrame) -> DataFrame:
-    """Balances computed like the original system: over a flat-labelled ledger, only incoming
+    """Balances under the legacy reporting rules: over a flat-labelled ledger, only incoming
     transfers as credits, and the period ending at midnight on 31 December."""
     return monthly_account_balances(ledger_flat, whole_end_day=False, credit_types=FLAT_CREDIT_TYPES)
 
