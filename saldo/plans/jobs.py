@@ -569,3 +569,16 @@ def movement_failure_model(spark: SparkSession, root: str) -> DataFrame:
 
 def movement_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return models.movement_anomaly_scores(_ledger(read_extracts(spark, root)))
+
+
+def stored_ledger_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly balances read back from the migrated ledger, pruned to the 2020 month folders.
+
+    The migration stores the ledger (orphans reported, not fatal; sources kept),
+    then the report reads only the 2020 partitions of the stored copy.
+    """
+    session = isolated(spark)
+    register_extracts(read_extracts(session, root))
+    path = new_run_dir(session, "ledger")
+    migration.migrate_ledger(session, path, fail_on_orphans=False, retire_sources=False)
+    return reports.monthly_account_balances(migration.read_ledger(session, path))
