@@ -93,7 +93,7 @@ def movement_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected movement rows, written to a quarantine table and read back."""
     session = isolated(spark)
     rejects = ledger.movement_rejects(*_movements(read_extracts(session, root)))
-    return catalog.save_table(rejects, "movement_rejects", new_run_dir(session, "quarantine"))
+    return catalog.save_table(rejects, "movement_rejects", new_run_dir(session, "quarantine"), mode="overwrite")
 
 
 # Reports.

@@ -52,8 +52,9 @@ def publish_reports(
     report raises ``ReportCheckError``.
     """
     root = store_root.rstrip("/")
-    stored = {name: save_table(df, name, f"{root}/{name}") for name, df in build_reports(ledger, accounts, customers).items()}
-    findings = save_table(check_reports(stored), "report_checks", f"{root}/report_checks")
+    planned = build_reports(ledger, accounts, customers)
+    stored = {name: save_table(df, name, f"{root}/{name}", mode="overwrite") for name, df in planned.items()}
+    findings = save_table(check_reports(stored), "report_checks", f"{root}/report_checks", mode="overwrite")
     if raise_on_error:
         failed = [r["report_name"] for r in findings.where(F.col("severity") == ERROR).collect()]
         if failed:

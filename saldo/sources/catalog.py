@@ -38,13 +38,15 @@ def save_table(
     df: DataFrame,
     name: str,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Iterable[str] = (),
 ) -> DataFrame:
     """Write ``df`` as Parquet to ``path``, register it as ``name`` and return the stored table.
 
-    ``mode`` is a Spark save mode. Overwrites are static, so the whole folder
-    is replaced even when the session asks for dynamic partition overwrite.
+    ``mode`` is a Spark save mode; by default an existing folder is an error.
+    Callers that replace a table pass ``"overwrite"``; overwrites are static,
+    so the whole folder is replaced even when the session asks for dynamic
+    partition overwrite.
     """
     spark = df.sparkSession
     partitions = list(partition_by)
@@ -89,7 +91,7 @@ def publish_view(
     if materialized:
         if path is None:
             raise ValueError("a materialized view needs a storage path")
-        return save_table(query, name, path)
+        return save_table(query, name, path, mode="overwrite")
     query.createOrReplaceTempView(name)
     return spark.table(name)
 

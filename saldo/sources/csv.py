@@ -150,7 +150,7 @@ def ingest_csv_folders(
             # The stored write casts strictly and fails on a bad value; the
             # count then comes from the Parquet copy.
             typed = read_csv_table(spark, files, contract, multi_line)
-            table = save_table(typed, name, f"{store_root.rstrip('/')}/{name}")
+            table = save_table(typed, name, f"{store_root.rstrip('/')}/{name}", mode="overwrite")
             return name, table.count(), len(table.columns)
         checked = read_csv_table(spark, files, contract, multi_line, with_invalid_count=contract is not None)
         table = checked.drop(INVALID_COLUMN)
@@ -183,7 +183,7 @@ def load_csv_table(
 
     files = list_csv_files(spark, path)
     table = read_csv_table(spark, files, contract if contract is not None else TABLES.get(name), multi_line)
-    return save_table(table, name, store_path)
+    return save_table(table, name, store_path, mode="overwrite")
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
