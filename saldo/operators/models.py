@@ -80,7 +80,7 @@ def movement_failure_model(consolidated: DataFrame, accounts: DataFrame, max_ite
     failure_risk (probability of failure), held_out.
     """
     features = movement_features(consolidated, accounts)
-    pipeline = Pipeline(
+    estimator = Pipeline(
         stages=[
             StringIndexer(inputCols=["kind", "account_status"], outputCols=["kind_ix", "status_ix"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["kind_ix", "status_ix"], outputCols=["kind_vec", "status_vec"], handleInvalid="keep"),
@@ -92,7 +92,7 @@ def movement_failure_model(consolidated: DataFrame, accounts: DataFrame, max_ite
         ]
     )
     labelled = features.where(F.col("label").isNotNull())
-    model = pipeline.fit(labelled.where(~F.col("held_out")))
+    model = estimator.fit(labelled.where(~F.col("held_out")))
     scored = model.transform(features)
     risk = vector_to_array("probability")[1]
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
