@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,10 @@ from pyspark.sql.functions import pandas_udf
 
 _INNER_SPACE = re.compile(r"\s+")
 
+# Ship this module's functions with each task by value, so Python workers
+# need no copy of this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _normalise(text: str | None) -> str | None:
     if text is None:
