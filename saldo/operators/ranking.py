@@ -54,8 +54,12 @@ def rank_descending(
     probabilities = [i / n_ranges for i in range(1, n_ranges)]
     cuts = as_double.approxQuantile("_v", probabilities, 1.0 / (4 * n_ranges)) if probabilities else []
     splits = [-math.inf, *sorted({c for c in cuts if math.isfinite(c)}), math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(as_double)
-    bucketed = bucketed.withColumn("_b", F.col("_b").cast("int"))
+    if len(splits) > 2:
+        bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(as_double)
+        bucketed = bucketed.withColumn("_b", F.col("_b").cast("int"))
+    else:
+        # No cut points (no rows): one value range.
+        bucketed = as_double.withColumn("_b", F.lit(0))
 
     sizes = {row["_b"]: row["_rows"] for row in bucketed.groupBy("_b").agg(F.sum("_n").alias("_rows")).collect()}
     total = sum(sizes.values())

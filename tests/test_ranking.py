@@ -21,3 +21,10 @@ def test_matches_window_rank(spark, seed, n, distinct, ranges):
     got = {r["k"]: r["rank"] for r in rank_descending(df, "v", ranges=ranges, heavy_share=0.05).collect()}
     want = {r["k"]: r["r"] for r in df.select("k", F.rank().over(Window.orderBy(F.desc("v"))).alias("r")).collect()}
     assert got == want
+
+
+def test_empty_and_all_tied_inputs(spark):
+    empty = spark.createDataFrame([], "k bigint, v decimal(28,2)")
+    assert rank_descending(empty, "v").count() == 0
+    tied = spark.createDataFrame([(i, Decimal(0)) for i in range(50)], "k bigint, v decimal(28,2)")
+    assert {r["rank"] for r in rank_descending(tied, "v").collect()} == {1}
