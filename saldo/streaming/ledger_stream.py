@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -120,6 +121,47 @@ def latest_rows(change_log: DataFrame, keys: list[str]) -> DataFrame:
     return change_log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, "_v.*")
 
 
+def current_rows(spark: SparkSession, log_path: str, keys: list[str], snapshot_root: str | None = None) -> DataFrame:
+    """The newest row per key: the newest snapshot (if any) plus only the log batches after it.
+
+    Snapshots are written by ``compact_change_log``; log partitions up to a
+    snapshot's batch id are pruned, so reading costs the snapshot plus the
+    recent batches, however long the log has grown.
+    """
+    log = spark.read.parquet(log_path)
+    if snapshot_root is None:
+        return latest_rows(log, keys)
+    snapshots = _snapshots(spark, snapshot_root)
+    if snapshots is None:
+        return latest_rows(log, keys)
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    base = snapshots.where(F.col("upto") == upto).drop("upto").withColumn("batch_id", F.lit(upto).cast("bigint"))
+    recent = log.where(F.col("batch_id") > upto)
+    return latest_rows(base.unionByName(recent), keys)
+
+
+def _snapshots(spark: SparkSession, snapshot_root: str) -> DataFrame | None:
+    """All snapshots (partitioned by ``upto``), or None when none was written yet."""
+    try:
+        return spark.read.parquet(snapshot_root)
+    except AnalysisException:
+        return None
+
+
+def compact_change_log(spark: SparkSession, log_path: str, snapshot_root: str, keys: list[str]) -> int:
+    """Write the current rows as a snapshot tagged with the last batch id, and return that id.
+
+    Nothing is deleted: older log partitions stay where they are (retention
+    belongs to the storage's lifecycle rules) and readers skip them.
+    """
+    last = spark.read.parquet(log_path).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return -1
+    current = current_rows(spark, log_path, keys, snapshot_root)
+    current.write.mode("errorifexists").parquet(f"{snapshot_root.rstrip('/')}/upto={last}")
+    return int(last)
+
+
 def streaming_daily_totals(
     streams: dict[str, DataFrame], d_time: DataFrame, output_path: str, checkpoint: str
 ) -> StreamingQuery:
@@ -132,9 +174,13 @@ def streaming_daily_totals(
     return _run_change_log(daily, output_path, checkpoint)
 
 
-def read_daily_totals(spark: SparkSession, output_path: str) -> DataFrame:
-    """The current daily totals report from its change log."""
-    latest = latest_rows(spark.read.parquet(output_path), ["transaction_date"])
+DAILY_KEYS = ["transaction_date"]
+NET_KEYS = ["account_id", "month"]
+
+
+def read_daily_totals(spark: SparkSession, output_path: str, snapshot_root: str | None = None) -> DataFrame:
+    """The current daily totals report from its change log (and snapshots, if compacted)."""
+    latest = current_rows(spark, output_path, DAILY_KEYS, snapshot_root)
     return latest.select("transaction_date", *[F.col(c).cast("double").alias(c) for c in TOTAL_COLUMNS])
 
 
@@ -156,8 +202,8 @@ def streaming_monthly_net_change(
     return _run_change_log(net, output_path, checkpoint)
 
 
-def read_account_balances(spark: SparkSession, output_path: str) -> DataFrame:
-    """Monthly running balances from the net-change log, summed at read time."""
-    net = latest_rows(spark.read.parquet(output_path), ["account_id", "month"])
+def read_account_balances(spark: SparkSession, output_path: str, snapshot_root: str | None = None) -> DataFrame:
+    """Monthly running balances from the net-change log (and snapshots), summed at read time."""
+    net = current_rows(spark, output_path, NET_KEYS, snapshot_root)
     window = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return net.select("account_id", "month", F.sum("net_change").over(window).cast("double").alias("account_balance"))

@@ -97,3 +97,26 @@ def test_streaming_survives_restarts(spark, scratch):
     assert normalise(daily.collect()) == normalise(con.execute(reports.DAILY_TRANSACTIONS_REPORT_SQL).fetchall())
     balances = stream.read_account_balances(spark, f"{scratch}/net")
     assert normalise(balances.collect()) == normalise(con.execute(reports.MONTHLY_ACCOUNT_BALANCES_SQL).fetchall())
+
+
+def test_compacted_change_log_reads_the_same(spark, scratch):
+    folder = data_dir("sf0.001")
+    feeds = {name: f"{scratch}/feed/{name}" for name in ("transfer_ins", "transfer_outs", "pix_movements")}
+    pending = {}
+    for name in feeds:
+        os.makedirs(f"{scratch}/split/{name}")
+        os.makedirs(feeds[name])
+        pending[name] = _split_into_files(spark, f"{folder}/{name}.parquet", f"{scratch}/split/{name}", 3)
+    d_time = read_table(spark, folder, "d_time")
+    snapshots = f"{scratch}/snapshots"
+    for step in range(3):
+        for name, files in pending.items():
+            shutil.copy(files[step], feeds[name])
+        streams = stream.movement_streams(spark, feeds)
+        stream.streaming_daily_totals(streams, d_time, f"{scratch}/daily", f"{scratch}/ck")
+        if step == 1:
+            assert stream.compact_change_log(spark, f"{scratch}/daily", snapshots, stream.DAILY_KEYS) >= 1
+    con = duck_for(folder)
+    want = normalise(con.execute(reports.DAILY_TRANSACTIONS_REPORT_SQL).fetchall())
+    assert normalise(stream.read_daily_totals(spark, f"{scratch}/daily", snapshots).collect()) == want
+    assert normalise(stream.read_daily_totals(spark, f"{scratch}/daily").collect()) == want
