@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import edge_bank
 from saldo.operators import analysis, ledger, reports
@@ -161,3 +162,20 @@ def test_generic_table_operators(bank):
     assert tables.select_limited(bank.accounts, 0).count() == 4
     first = tables.select_limited(bank.accounts, 2, order_by=["account_id"]).collect()
     assert [r["account_id"] for r in first] == [10, 11]
+
+
+def test_joins_and_migration_bind_by_name(bank):
+    from saldo.operators import tables
+    from saldo.schemas import TABLES
+
+    owners = bank.customers.select("customer_id", "first_name")
+    joined = tables.select_joined(bank.accounts.select("account_id", F.col("customer_id").alias("owner")), [(owners, "owner = customer_id", "left")])
+    assert {(r["account_id"], r["first_name"]) for r in joined.collect()} == {(10, "Ana"), (11, "Ana"), (20, "Rui"), (21, "Rui")}
+    migrated = tables.migrate_rows(
+        bank.pix_movements,
+        TABLES["transfer_ins"],
+        {"status": "upper(status)", "id": "id", "amount": "pix_amount", "account_id": "account_id"},
+        condition="in_or_out IN ('in', 'pix_in')",
+    ).collect()
+    assert [(r["id"], r["amount"], r["status"], r["transaction_requested_at"]) for r in migrated] == [(1, 20, "COMPLETED", None)]
+    assert list(migrated[0].asDict()) == TABLES["transfer_ins"].fieldNames()
