@@ -4,15 +4,9 @@ Two records are linked when they share a non-null tax number (cpf), or when
 both names are present and equal after normalisation and the city is the
 same. Clusters are the connected components of these links.
 
-The links form a bipartite graph between records and link keys (one key per
-tax number, one per normalised name and city), so a key shared by many
-records is one vertex, not all pairs of them. Components are found by
-minimum-label propagation: each key takes the smallest label of its records,
-each record the smallest label of its keys, until nothing changes. Every
-round is two aggregations that combine map-side; the labels are checkpointed
-to the shared folder each round so lineage stays short and a lost executor
-recomputes one round only. The number of rounds grows with the diameter of
-the largest cluster, which is small for duplicate records.
+Every record of a link key points at the key's smallest record, so a key
+shared by many records gives one edge each, never all pairs of them. The
+component search contracts long chains in few rounds.
 """
 
 from __future__ import annotations
@@ -21,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.text import normalise_name
-from saldo.storage import shared_dir
+from saldo.operators.components import connected_components
+from saldo.storage import stored
 
 
 def identity_links(customers: DataFrame) -> DataFrame:
@@ -45,27 +40,14 @@ def identity_links(customers: DataFrame) -> DataFrame:
     return by_cpf.unionByName(by_name)
 
 
-def customer_identity_clusters(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """Per customer row: ``cluster_id`` (smallest customer_id of its cluster) and ``cluster_size``."""
-    shared_dir(customers.sparkSession)
-    links = identity_links(customers).checkpoint(eager=True)
-    labels = customers.select("customer_id", F.col("customer_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_labels = links.join(labels, "customer_id").groupBy("link_key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_labels, "link_key").groupBy("customer_id").agg(F.min("key_label").alias("offer"))
-        updated = (
-            labels.join(offered, "customer_id", "left")
-            .select("customer_id", F.least("label", F.coalesce("offer", "label")).alias("label"), "label")
-            .toDF("customer_id", "label", "previous")
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("label") != F.col("previous")).limit(1).count()
-        labels = updated.select("customer_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
+    links = stored(identity_links(customers), "identity")
+    first = stored(links.groupBy("link_key").agg(F.min("customer_id").alias("first_id")), "identity")
+    edges = links.join(first, "link_key").where("customer_id != first_id").select("customer_id", "first_id")
+    clusters = connected_components(edges).withColumnsRenamed({"node": "customer_id", "component": "found"})
+    labels = customers.join(clusters, "customer_id", "left").select(
+        "customer_id", F.coalesce("found", "customer_id").alias("cluster_id")
     )
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", F.col("cluster_size").cast("bigint"))

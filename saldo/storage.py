@@ -1,16 +1,16 @@
 """Where jobs keep what they write.
 
 Jobs that store tables, checkpoints or quarantines write below the shared
-folder that the cluster names in ``spark.checkpoint.dir``. A session without
-that setting gets one below the warehouse folder, which is shared storage on
-a cluster too.
+folder that the cluster names in ``spark.checkpoint.dir``. Only a local
+session, whose one machine sees every folder, may leave it unset; it then
+uses a folder below its warehouse.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -20,6 +20,9 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
@@ -29,3 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark).rstrip('/')}/saldo/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to a fresh shared folder and read them back.
+
+    This cuts the lineage: a lost executor costs the tasks that read the
+    folder, not the work that filled it.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
