@@ -30,7 +30,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -65,37 +65,64 @@ def _text_sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
     return [shingles(words[a:b], width) for a, b in zip(first[:-1], first[1:], strict=True)]
 
 
-def _signing(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per text: the size and id of its shingle set, and its first prefix."""
+def _signing(width: int, percent: int, prefixes: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per text: the size and id of its shingle set, and its first prefix where asked for."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets = _text_sets(part, width)
                 sizes = np.array([len(s) for s in sets], dtype=np.int64)
-                prefix = sizes - _part(percent, sizes) + np.maximum(1, _part(_FIRST_MATCHES, sizes))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes), _set_ids(sets), _lists([s[:p] for s, p in zip(sets, prefix, strict=True)])],
-                    ["id", "n", "set_id", "prefix"],
-                )
+                columns = {"id": part.column("id"), "n": pa.array(sizes), "set_id": _set_ids(sets)}
+                if prefixes:
+                    length = sizes - _part(percent, sizes) + np.maximum(1, _part(_FIRST_MATCHES, sizes))
+                    columns["prefix"] = _lists([s[:k] for s, k in zip(sets, length, strict=True)])
+                yield pa.RecordBatch.from_pydict(columns)
 
     return sign
 
 
-def _expanding(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The whole sets of texts that are known by their set id."""
+def _bits(set_ids: Column, size: int) -> Column:
+    """A set's place in a bitmap of ``size`` bits."""
+    return F.pmod(F.conv(F.hex(F.substring(set_ids, 1, 7)), 16, 10).cast("long"), F.lit(size))
+
+
+def _bitmap(sets: DataFrame, most_bits: int = 1 << 28) -> np.ndarray:
+    """A membership filter of the listed set ids: 32 MB at most, whatever their number.
+
+    Beyond about ``most_bits`` sets it lets more and more others pass, which
+    costs time and changes no result.
+    """
+    size = 1 << 16
+    wanted = 16 * sets.count()
+    while size < min(wanted, most_bits):
+        size *= 2
+    chunk = 1 << 16
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, places in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                bits = np.zeros(chunk, dtype=bool)
+                bits[places.values.to_numpy()] = True
+                yield pa.RecordBatch.from_pydict({"number": [number], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    places = sets.select(_bits(F.col("set_id"), size).alias("bit")).distinct()
+    chunks = places.groupBy(F.expr(f"bit div {chunk}").alias("number")).agg(F.collect_list(F.expr(f"bit % {chunk}")).alias("places"))
+    packed = dict(map(tuple, chunks.mapInArrow(pack, "number long, bits binary").collect()))
+    return np.frombuffer(b"".join(packed.get(k, bytes(chunk // 8)) for k in range(size // chunk)), dtype=np.uint8)
+
+
+def _expanding(width: int, bitmap: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The whole sets of the texts whose set is marked in the bitmap."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 sets = _text_sets(part, width)
-                ids = _set_ids(sets)
-                same = [i for i, (a, b) in enumerate(zip(ids.to_pylist(), part.column("set_id").to_pylist(), strict=True)) if a == b]
-                sets = [sets[i] for i in same]
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(same, pa.int64())), pa.array([len(s) for s in sets], pa.int64()), _lists(sets)],
-                    ["set_id", "n", "tokens"],
-                )
+                ids = _set_ids(sets).to_pylist()
+                bits = [int.from_bytes(i[:7]) % (8 * len(bitmap)) for i in ids]
+                marked = [k for k, b in enumerate(bits) if bitmap[b >> 3] >> (b & 7) & 1]
+                yield pa.RecordBatch.from_arrays([pa.array([ids[k] for k in marked], pa.binary()), _lists([sets[k] for k in marked])], ["set_id", "tokens"])
 
     return expand
 
@@ -118,32 +145,32 @@ def _comparing(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 deltas.append(delta if len(delta) <= both else delta[:0])
             close = [len(d) > 0 for d in deltas]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id"), batch.column("other"), batch.column("n"), pa.array(linked), pa.array(close), _lists(deltas)],
-                ["set_id", "other", "n", "linked", "close", "delta"],
+                [batch.column("node"), batch.column("other"), batch.column("n"), pa.array(linked), pa.array(close), _lists(deltas)],
+                ["node", "other", "n", "linked", "close", "delta"],
             )
 
     return compare
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Fetch both sets of each pair ``(set_id, other)`` and compare them."""
-    other = sets.select(F.col("set_id").alias("other"), F.col("tokens").alias("other_tokens"))
+    """Fetch both sets of each pair ``(node, other)`` and compare them."""
+    other = sets.select(F.col("node").alias("other"), F.col("tokens").alias("other_tokens"))
     return (
-        pairs.join(sets, "set_id")
+        pairs.join(sets, "node")
         .join(other, "other")
-        .select("set_id", "other", "n", "tokens", "other_tokens")
-        .mapInArrow(_comparing(percent), "set_id binary, other binary, n long, linked boolean, close boolean, delta array<long>")
+        .select("node", "other", "n", "tokens", "other_tokens")
+        .mapInArrow(_comparing(percent), "node long, other long, n long, linked boolean, close boolean, delta array<long>")
     )
 
 
 def _ranked(tokens: DataFrame, size: str, *within: str) -> DataFrame:
     """Shared tokens only, each with its position in its set when the rarest stand first.
 
-    ``tokens`` has set_id, token and the set's size. Tokens that no other set
+    ``tokens`` has node, token and the set's size. Tokens that no other set
     holds come first in that order and leave the table.
     """
     counts = tokens.groupBy(*within, "token").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    own = W.partitionBy("set_id")
+    own = W.partitionBy("node")
     return (
         tokens.join(counts, [*within, "token"])
         .withColumn("shared", F.count(F.lit(1)).over(own))
@@ -156,8 +183,8 @@ def _pairs(rows: DataFrame, on: list[str], columns: list[str], condition: str) -
     a = rows.select(*on, *[F.col(c).alias(f"a_{c}") for c in columns])
     b = rows.select(*on, *[F.col(c).alias(f"b_{c}") for c in columns])
     meets = [a[k] == b[k] for k in on]
-    joined = a.join(b, [*meets, F.expr(f"a_set_id < b_set_id and {condition}")])
-    return joined.select(F.col("a_set_id").alias("set_id"), F.col("b_set_id").alias("other")).distinct()
+    joined = a.join(b, [*meets, F.expr(f"a_node < b_node and {condition}")])
+    return joined.select(F.col("a_node").alias("node"), F.col("b_node").alias("other")).distinct()
 
 
 def shingle_components(docs: DataFrame, key: str, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -171,56 +198,65 @@ def shingle_components(docs: DataFrame, key: str, text: str = "text", width: int
     component of equal texts, or null.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    signed = stored(docs.mapInArrow(_signing(width, percent), f"id {docs.schema['id'].dataType.simpleString()}, n long, set_id binary, prefix array<long>"), "shingles")
-    first = signed.where("n > 0 and id is not null").groupBy("set_id").agg(F.min("id").alias("id"), F.max("n").alias("n"))
+    signed = f"id {docs.schema['id'].dataType.simpleString()}, n long, set_id binary"
+    distinct = stored(
+        docs.mapInArrow(_signing(width, percent, True), f"{signed}, prefix array<long>")
+        .where("n > 0")
+        .groupBy("set_id")
+        .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        "shingles",
+    )
 
-    tokens = signed.join(first.select("id"), "id", "left_semi").select("set_id", F.explode("prefix").alias("token"))
+    tokens = distinct.select("node", F.explode("prefix").alias("token"))
     held = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    cost = tokens.join(held, "token", "left_semi").groupBy("set_id").agg(F.count(F.lit(1)).alias("cost"))
+    cost = tokens.join(held, "token", "left_semi").groupBy("node").agg(F.count(F.lit(1)).alias("cost"))
     needed = F.expr(f"greatest(1, {_share(_FIRST_MATCHES, _share(percent, 'n'))})")
-    going_on = first.join(cost, "set_id").where(F.col("cost") >= needed).select("id", "set_id")
+    going_on = stored(distinct.select("node", "set_id", "n").join(cost, "node").where(F.col("cost") >= needed).drop("cost"), "shingles")
 
-    sets = stored(
-        docs.join(going_on, "id").select("id", "text", "set_id").mapInArrow(_expanding(width), "set_id binary, n long, tokens array<long>").dropDuplicates(["set_id"]),
-        "shingles",
-    )
-    ranked = _ranked(sets.select("set_id", "n", F.explode("tokens").alias("token")), "n")
+    expanded = docs.mapInArrow(_expanding(width, _bitmap(going_on)), "set_id binary, tokens array<long>")
+    sets = stored(expanded.groupBy("set_id").agg(F.first("tokens").alias("tokens")).join(going_on, "set_id").select("node", "n", "tokens"), "shingles")
+    ranked = _ranked(sets.select("node", "n", F.explode("tokens").alias("token")), "n")
     rare = stored(
-        ranked.where(f"shared >= {_share(percent, 'n')} and at <= n - {_share(percent, 'n')}").select("set_id", "n", "token", "at", "shared"), "shingles"
+        ranked.where(f"shared >= {_share(percent, 'n')} and at <= n - {_share(percent, 'n')}").select("node", "n", "token", "at", "shared"), "shingles"
     )
 
-    led = rare.groupBy("token").agg(F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "set_id")).alias("leader"))
-    led = stored(led.select("token", F.col("leader.set_id").alias("other")), "shingles")
-    votes = rare.join(led, "token").groupBy("set_id", "other").agg(F.count(F.lit(1)).alias("votes"))
-    leaders = votes.groupBy("set_id").agg(F.max(F.struct("votes", "other")).alias("best")).select("set_id", F.col("best.other").alias("other"))
+    led = rare.groupBy("token").agg(F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "node")).alias("leader"))
+    led = stored(led.select("token", F.col("leader.node").alias("other")), "shingles")
+    votes = rare.join(led, "token").groupBy("node", "other").agg(F.count(F.lit(1)).alias("votes"))
+    leaders = votes.groupBy("node").agg(F.max(F.struct("votes", "other")).alias("best")).select("node", F.col("best.other").alias("other"))
     leaders = stored(leaders, "shingles")
-    near = stored(_compared(leaders.where("set_id != other"), sets, percent), "shingles")
+    near = stored(_compared(leaders.where("node != other"), sets, percent), "shingles")
 
-    families = leaders.join(near.where("close").select("set_id", F.col("other").alias("family")), "set_id", "left").select(
-        "set_id", F.coalesce("family", "set_id").alias("family")
+    families = leaders.join(near.where("close").select("node", F.col("other").alias("family")), "node", "left").select(
+        "node", F.coalesce("family", "node").alias("family")
     )
     across = _pairs(
-        rare.join(families, "set_id"),
+        rare.join(families, "node"),
         ["token"],
-        ["set_id", "family", "n", "at"],
+        ["node", "family", "n", "at"],
         f"a_family != b_family and 100 * least(a_n - a_at, b_n - b_at) >= {percent} * (a_n + b_n - least(a_n - a_at, b_n - b_at))",
     )
-    deltas = near.where("close").select("set_id", F.col("other").alias("family"), "n", "linked", F.size("delta").cast("long").alias("s"), F.explode("delta").alias("token"))
+    deltas = near.where("close").select("node", F.col("other").alias("family"), "n", "linked", F.size("delta").cast("long").alias("s"), F.explode("delta").alias("token"))
     within = _pairs(
         _ranked(deltas, "s", "family"),
         ["family", "token"],
-        ["set_id", "n", "linked", "s", "at"],
+        ["node", "n", "linked", "s", "at"],
         "not (a_linked and b_linked) and "
         f"{100 + percent} * (a_s + b_s - 2 * least(a_s - a_at, b_s - b_at)) <= {100 - percent} * (a_n + b_n)",
     )
-    links = near.where("linked").select("set_id", "other").union(_compared(across.union(within), sets, percent).where("linked").select("set_id", "other"))
+    links = near.where("linked").select("node", "other").union(_compared(across.union(within), sets, percent).where("linked").select("node", "other"))
     found = connected_components(links)
 
-    by_set = first.join(found, F.col("set_id") == F.col("node"), "left").select("set_id", "id", F.coalesce("component", "set_id").alias("component"))
+    by_set = distinct.join(found.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left").select(
+        "set_id", "id", F.coalesce("component", "node").alias("component")
+    )
     smallest = by_set.groupBy("component").agg(F.min("id").alias("component_id"))
     by_set = stored(by_set.join(smallest, "component").select("set_id", "component_id"), "shingles")
-    return signed.join(by_set, "set_id", "left").select(
-        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")
+    return (
+        docs.mapInArrow(_signing(width, percent, False), signed)
+        .join(by_set, "set_id", "left")
+        .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
     )
 
 
