@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm.words import ALPHANUMERIC, hashed_words, slices
-from saldo.storage import stored
+from saldo.storage import Workspace, stored
 
 _SEGMENT = "segment string, ids array<{key}>, first binary, terms binary, lists binary, positions binary"
 
@@ -41,10 +41,10 @@ def _indexing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def build_index(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Store the positional index of all texts, one row per segment."""
+def text_index(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """The positional index of all texts, one row per segment. Store it before searching."""
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    return stored(docs.mapInArrow(_indexing, _SEGMENT.format(key=docs.schema["id"].dataType.simpleString())), "text_index")
+    return docs.mapInArrow(_indexing, _SEGMENT.format(key=docs.schema["id"].dataType.simpleString()))
 
 
 class Segment:
@@ -196,7 +196,12 @@ def find_passages(
     without a key can be hit but is not named. The items are searched for in
     blocks of about ``block``.
     """
-    index = build_index(docs, key, text)
+    with Workspace(docs.sparkSession, "text_index") as work:
+        return stored(search(work.stored(text_index(docs, key, text)), items, item_key, window, slop, rare, block), "passages").withColumnRenamed("id", key)
+
+
+def search(index: DataFrame, items: DataFrame, item_key: str, window: int = 10, slop: int = 3, rare: int = 4, block: int = 5000) -> DataFrame:
+    """Search a stored index; see :func:`find_passages`. The key is called ``id``."""
     items = items.select(F.col(item_key).cast("string").alias("item"), F.col("text"))
     blocks = max(1, -(-items.count() // block))
     found = None
@@ -206,7 +211,7 @@ def find_passages(
         df = np.zeros(len(phrases.terms) + 1, dtype=np.int64)
         for r in index.select("terms", "lists").mapInArrow(_counting(phrases.terms), "term long, held long").groupBy("term").sum("held").collect():
             df[r[0]] = r[1]
-        schema = f"segment string, row long, id {docs.schema[key].dataType.simpleString()}, n_words long, hits array<int>, items array<string>, near_items array<string>"
+        schema = f"segment string, row long, id {index.schema['ids'].dataType.elementType.simpleString()}, n_words long, hits array<int>, items array<string>, near_items array<string>"
         part = index.mapInArrow(_searching(phrases, df, window, slop, rare), schema)
         found = part if found is None else found.union(part)
 
@@ -215,7 +220,7 @@ def find_passages(
 
     if blocks > 1:
         found = found.groupBy("segment", "row").agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), merged("hits"), merged("items"), merged("near_items"))
-    return found.select(F.col("id").alias(key), "n_words", "hits", F.array_sort(F.array_distinct("items")).alias("items"), "near_items")
+    return found.select("id", "n_words", "hits", F.array_sort(F.array_distinct("items")).alias("items"), "near_items")
 
 
 def contamination(docs: DataFrame, key: str, items: DataFrame, item_key: str) -> DataFrame:

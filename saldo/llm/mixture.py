@@ -118,9 +118,11 @@ class Mixture:
         ``docs`` are the rows that were mixed. The pieces of a slot follow each
         other by ``first_word`` and document. A repeated key repeats its pieces.
         """
-        words = docs.select(F.col(key).alias("doc_id"), _words(text).alias("all_words"), "source")
+        texts = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), "source")
         whole = self.documents.where("size > 0").select("id", "s", "start", "size")
-        cut = words.join(whole, words.doc_id.eqNullSafe(whole.id)).select("doc_id", "source", "s", "start", "size", "all_words", self._blocks().alias("blocks"))
+        cut = texts.join(whole, texts.doc_id.eqNullSafe(whole.id)).select(
+            "doc_id", "source", "s", "start", "size", _words("text").alias("all_words"), self._blocks().alias("blocks")
+        )
 
         def piece(block: Column) -> Column:
             first = F.greatest(F.lit(0), block * self.block_words - F.col("start")).cast("int")

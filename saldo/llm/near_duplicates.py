@@ -36,7 +36,7 @@ from pyspark.sql import Window as W
 
 from saldo.llm.words import SPACED, hashed_words, shingles, slices
 from saldo.operators.components import connected_components
-from saldo.storage import stored
+from saldo.storage import Workspace, stored
 
 #: Matches that the first prefix asks for, in per cent of a text's shingles.
 _FIRST_MATCHES = 5
@@ -187,46 +187,35 @@ def _pairs(rows: DataFrame, on: list[str], columns: list[str], condition: str) -
     return joined.select(F.col("a_node").alias("node"), F.col("b_node").alias("other")).distinct()
 
 
-def shingle_components(docs: DataFrame, key: str, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """Per row: ``key``, ``n_shingles`` and ``component_id``.
-
-    Words are runs of anything but ASCII white space, with A-Z lower-cased. A
-    text's set holds its distinct runs of ``width`` words; a text with fewer
-    words is one run. ``component_id`` is the smallest key that the row reaches
-    by links, its own included. A text without words links with nothing. Every
-    input row gives one row, repeated ones too. A row whose key is null has the
-    component of equal texts, or null.
-    """
-    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    signed = f"id {docs.schema['id'].dataType.simpleString()}, n long, set_id binary"
-    distinct = stored(
+def _set_components(docs: DataFrame, signed: str, width: int, percent: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(set_id, component_id)`` of all texts with words; ``keep`` stores an intermediate table."""
+    distinct = keep(
         docs.mapInArrow(_signing(width, percent, True), f"{signed}, prefix array<long>")
         .where("n > 0")
         .groupBy("set_id")
         .agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
         .withColumn("node", F.monotonically_increasing_id()),
-        "shingles",
     )
 
     tokens = distinct.select("node", F.explode("prefix").alias("token"))
     held = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     cost = tokens.join(held, "token", "left_semi").groupBy("node").agg(F.count(F.lit(1)).alias("cost"))
     needed = F.expr(f"greatest(1, {_share(_FIRST_MATCHES, _share(percent, 'n'))})")
-    going_on = stored(distinct.select("node", "set_id", "n").join(cost, "node").where(F.col("cost") >= needed).drop("cost"), "shingles")
+    going_on = keep(distinct.select("node", "set_id", "n").join(cost, "node").where(F.col("cost") >= needed).drop("cost"))
 
     expanded = docs.mapInArrow(_expanding(width, _bitmap(going_on)), "set_id binary, tokens array<long>")
-    sets = stored(expanded.groupBy("set_id").agg(F.first("tokens").alias("tokens")).join(going_on, "set_id").select("node", "n", "tokens"), "shingles")
+    sets = keep(expanded.groupBy("set_id").agg(F.first("tokens").alias("tokens")).join(going_on, "set_id").select("node", "n", "tokens"))
     ranked = _ranked(sets.select("node", "n", F.explode("tokens").alias("token")), "n")
-    rare = stored(
-        ranked.where(f"shared >= {_share(percent, 'n')} and at <= n - {_share(percent, 'n')}").select("node", "n", "token", "at", "shared"), "shingles"
+    rare = keep(
+        ranked.where(f"shared >= {_share(percent, 'n')} and at <= n - {_share(percent, 'n')}").select("node", "n", "token", "at", "shared"), 
     )
 
     led = rare.groupBy("token").agg(F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "node")).alias("leader"))
-    led = stored(led.select("token", F.col("leader.node").alias("other")), "shingles")
+    led = keep(led.select("token", F.col("leader.node").alias("other")))
     votes = rare.join(led, "token").groupBy("node", "other").agg(F.count(F.lit(1)).alias("votes"))
     leaders = votes.groupBy("node").agg(F.max(F.struct("votes", "other")).alias("best")).select("node", F.col("best.other").alias("other"))
-    leaders = stored(leaders, "shingles")
-    near = stored(_compared(leaders.where("node != other"), sets, percent), "shingles")
+    leaders = keep(leaders)
+    near = keep(_compared(leaders.where("node != other"), sets, percent))
 
     families = leaders.join(near.where("close").select("node", F.col("other").alias("family")), "node", "left").select(
         "node", F.coalesce("family", "node").alias("family")
@@ -252,7 +241,23 @@ def shingle_components(docs: DataFrame, key: str, text: str = "text", width: int
         "set_id", "id", F.coalesce("component", "node").alias("component")
     )
     smallest = by_set.groupBy("component").agg(F.min("id").alias("component_id"))
-    by_set = stored(by_set.join(smallest, "component").select("set_id", "component_id"), "shingles")
+    return by_set.join(smallest, "component").select("set_id", "component_id")
+
+
+def shingle_components(docs: DataFrame, key: str, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """Per row: ``key``, ``n_shingles`` and ``component_id``.
+
+    Words are runs of anything but ASCII white space, with A-Z lower-cased. A
+    text's set holds its distinct runs of ``width`` words; a text with fewer
+    words is one run. ``component_id`` is the smallest key that the row reaches
+    by links, its own included. A text without words links with nothing. Every
+    input row gives one row, repeated ones too. A row whose key is null has the
+    component of equal texts, or null.
+    """
+    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    signed = f"id {docs.schema['id'].dataType.simpleString()}, n long, set_id binary"
+    with Workspace(docs.sparkSession, "shingles") as work:
+        by_set = stored(_set_components(docs, signed, width, percent, work.stored), "shingles")
     return (
         docs.mapInArrow(_signing(width, percent, False), signed)
         .join(by_set, "set_id", "left")
