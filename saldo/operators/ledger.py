@@ -129,16 +129,22 @@ def time_lookup(d_time: DataFrame) -> DataFrame:
     return d_time.groupBy("time_id").agg(F.min("action_timestamp").alias("action_timestamp"))
 
 
-def attach_timestamps(rows: DataFrame, d_time: DataFrame) -> DataFrame:
+def attach_timestamps(rows: DataFrame, d_time: DataFrame, many_missing: bool = False) -> DataFrame:
     """Add requested_at and completed_at for the rows' requested_key and completed_key.
 
-    Unknown or null keys give null timestamps and keep their row.
+    Unknown or null keys give null timestamps and keep their row. With
+    ``many_missing``, rows without a completion key are dealt out over all
+    tasks of the join instead of meeting in the one that a null hashes to.
     """
     lookup = time_lookup(d_time)
     requested = lookup.select(F.col("time_id").alias("_rk"), F.col("action_timestamp").alias("requested_at"))
     completed = lookup.select(F.col("time_id").alias("_ck"), F.col("action_timestamp").alias("completed_at"))
+    completion = F.col("completed_key") == completed["_ck"]
+    if many_missing:
+        spread = F.coalesce("completed_key", F.xxhash64(*rows.columns))
+        completion = (spread == completed["_ck"]) & F.col("completed_key").isNotNull()
     joined = rows.join(requested, rows["requested_key"] == requested["_rk"], "left").join(
-        completed, F.col("completed_key") == completed["_ck"], "left"
+        completed, completion, "left"
     )
     return joined.select(*rows.columns, "requested_at", "completed_at")
 
@@ -226,7 +232,7 @@ def consolidate_transactions(
     timestamps where a key is invalid or unknown.
     """
     rows = movement_rows(transfer_ins, transfer_outs, pix_movements)
-    resolved = attach_timestamps(rows, d_time)
+    resolved = attach_timestamps(rows, d_time, many_missing=True)
     return resolved.select(
         "source_table",
         "id",

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.keys import strip_blanks
+from saldo.storage import stored
 
 FAILED = "failed"
 
@@ -110,12 +111,13 @@ def movement_anomaly_scores(
     signed log scale, ``sign(a) * ln(1 + |a|)``. Per account one quantile
     sketch gives the median and the interquartile range; robust_z is the
     distance to the median in units of IQR / 1.349 (the normal-consistent
-    spread), and a movement is an anomaly when robust_z exceeds ``threshold``
-    and the account has at least ``min_history`` movements. When an account's
+    spread), and a movement is an anomaly when robust_z exceeds ``threshold``.
+    An account with fewer than ``min_history`` movements is compared with all
+    movements of the bank instead. When an account's
     amounts barely vary (IQR 0), any amount off its median counts as
-    infinitely far. One aggregation and one join back to the rows: the
-    per-account statistics are one row per account, and adaptive execution
-    splits the busiest account's rows across tasks in the join.
+    infinitely far. The per-account statistics are stored before they are
+    joined back, so that adaptive execution can split the busiest account's
+    rows across tasks.
     """
     scale = F.signum("amount") * F.log1p(F.abs("amount"))
     rows = ledger.where(F.col("account_id").isNotNull()).select(
@@ -125,7 +127,9 @@ def movement_anomaly_scores(
         F.percentile_approx("_x", [0.25, 0.5, 0.75], accuracy).alias("_q"),
         F.count(F.lit(1)).alias("history"),
     )
-    scored = rows.join(stats, "account_id")
+    overall = rows.agg(F.percentile_approx("_x", [0.25, 0.5, 0.75], accuracy)).first()[0] or [0.0, 0.0, 0.0]
+    own = F.when(F.col("history") >= min_history, F.col("_q")).otherwise(F.array(*map(F.lit, overall)))
+    scored = rows.join(stored(stats.select("account_id", own.alias("_q")), "anomalies"), "account_id")
     median = F.col("_q")[1]
     spread = (F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349)
     distance = F.abs(F.col("_x") - median)
@@ -139,5 +143,5 @@ def movement_anomaly_scores(
         "amount",
         typical.alias("account_median"),
         robust_z.alias("robust_z"),
-        ((robust_z > threshold) & (F.col("history") >= min_history)).alias("is_anomaly"),
+        (robust_z > threshold).alias("is_anomaly"),
     )

@@ -57,7 +57,7 @@ def check_ingestion(
             continue
         sample = table.select(*contract.fieldNames()).limit(sample_rows)
         frames.append(
-            sample.agg(F.count(F.lit(1)).alias("rows_found")).select(
+            sample.agg(F.count(F.xxhash64(*contract.fieldNames())).alias("rows_found")).select(
                 F.lit(name).alias("table_name"), F.lit(True).alias("readable"), "rows_found"
             )
         )

@@ -22,7 +22,7 @@ from saldo.operators import analysis, approx, identity, insights, ledger, models
 from saldo.plans import migration, publishing
 from saldo.schemas import BANK_TABLES, EXTRACT_TABLES, MOVEMENT_TABLES, ORDERS, TABLES, spark_type_name
 from saldo.sources import catalog, csv, synthetic
-from saldo.sources.parquet import Extracts, read_extracts, read_table, register_extracts
+from saldo.sources.parquet import Extracts, present_tables, read_extracts, read_table, register_extracts
 from saldo.storage import new_run_dir
 from saldo.streaming import ledger_stream as stream
 
@@ -207,7 +207,9 @@ INGESTION_CHECK_NAMES = (*EXTRACT_TABLES, "transfer_out")
 
 def check_ingestion(spark: SparkSession, root: str) -> DataFrame:
     session = isolated(spark)
-    register_extracts(read_extracts(session, root, typed=False))
+    for name, table in present_tables(session, root).items():
+        if table is not None:
+            table.createOrReplaceTempView(name)
     return quality.check_ingestion(session, INGESTION_CHECK_NAMES)
 
 
@@ -215,7 +217,7 @@ CHECK_INGESTION_SQL = quality.check_ingestion_sql(INGESTION_CHECK_NAMES)
 
 
 def check_schema(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_schema(spark, read_extracts(spark, root, typed=False).as_dict())
+    return quality.check_schema(spark, present_tables(spark, root))
 
 
 def check_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -470,9 +472,8 @@ EXPORT_CSV_SQL = f"SELECT {', '.join(TABLES['customers'].fieldNames())} FROM cus
 
 
 def _delivery_streams(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    folders = {table: root for table in MOVEMENT_TABLES}
-    patterns = {table: f"{table}.parquet" for table in MOVEMENT_TABLES}
-    return stream.movement_streams(spark, folders, patterns)
+    """Each movement table as a stream of its files, be it one file or a folder of them."""
+    return stream.movement_streams(spark, {table: f"{root.rstrip('/')}/{table}.parquet" for table in MOVEMENT_TABLES})
 
 
 def streaming_ledger_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -57,9 +57,12 @@ def save_table(
     return register_table(spark, name, path)
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Register the Parquet folder at ``path`` as ``name``, replacing an earlier registration."""
-    stored = spark.read.parquet(path)
+def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Register the Parquet folder at ``path`` as ``name``, replacing an earlier registration.
+
+    A folder without files needs its ``schema``.
+    """
+    stored = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
     stored.createOrReplaceTempView(name)
     return spark.table(name)
 

@@ -28,6 +28,9 @@ from saldo.schemas import TABLES
 # quoted empty fields stay empty strings.
 _READ_NULL = "\u0000"
 
+#: Columns whose text people typed.
+_FREE_TEXT = {"country", "state", "city", "first_name", "last_name", "country_name"}
+
 INVALID_COLUMN = "_invalid_values"
 
 
@@ -52,12 +55,23 @@ def list_csv_files(spark: SparkSession, root: str) -> list[str]:
 
 
 def discover_csv_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """Table name (the parent folder's name) -> its CSV files."""
+    """Table name (the parent folder's name) -> its CSV files.
+
+    Two folders of one name in different places would be one table by mistake
+    and are refused.
+    """
     folders: dict[str, list[str]] = defaultdict(list)
     for path in list_csv_files(spark, root):
-        parent = path.rsplit("/", 2)[-2]
-        folders[parent].append(path)
-    return dict(folders)
+        folders[path.rsplit("/", 1)[0]].append(path)
+    named = {folder.rsplit("/", 1)[1]: files for folder, files in folders.items()}
+    if len(named) < len(folders):
+        raise ValueError(f"several folders share a name: {sorted(folders)}")
+    return named
+
+
+def may_break_lines(contract: T.StructType | None) -> bool:
+    """Whether a table's fields can hold line breaks: any unknown table, and those with names of people or places."""
+    return contract is None or any(name in _FREE_TEXT for name in contract.fieldNames())
 
 
 def _csv_reader(spark: SparkSession, multi_line: bool):
@@ -93,13 +107,14 @@ def read_csv_table(
     """
     if not files:
         raise ValueError("no CSV files to read")
-    if contract is None:
-        return _csv_reader(spark, multi_line).option("inferSchema", "true").csv(files)
     with ThreadPoolExecutor(max_workers=max(1, header_threads)) as pool:
         headers = list(pool.map(lambda p: _header(spark, p, multi_line), files))
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for path, header in zip(files, headers):
         groups[header].append(path)
+    if contract is None:
+        inferred = [_csv_reader(spark, multi_line).option("inferSchema", "true").csv(paths) for paths in groups.values()]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), inferred)
     wanted = contract.fieldNames()
     types = {f.name: f.dataType for f in contract.fields}
     parts = []
@@ -131,7 +146,7 @@ def ingest_csv_folders(
     root: str,
     contracts: Mapping[str, T.StructType] = TABLES,
     store_root: str | None = None,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     table_threads: int = 8,
 ) -> DataFrame:
     """Load every CSV folder below ``root`` as a table named after the folder.
@@ -139,20 +154,22 @@ def ingest_csv_folders(
     Each table is registered as a temporary view. With ``store_root`` the
     parsed, typed rows are first written as Parquet to
     ``<store_root>/<table>`` and the view reads that copy, so later queries
-    never parse CSV again. Returns one row per folder: table_name, row_count,
+    never parse CSV again. Files are read in splits unless the table's fields
+    can hold line breaks; ``multi_line`` decides it for all tables. Returns one row per folder: table_name, row_count,
     column_count.
     """
     from saldo.sources.catalog import save_table
 
     def load(name: str, files: list[str]) -> tuple[str, int, int]:
         contract = contracts.get(name)
+        broken = may_break_lines(contract) if multi_line is None else multi_line
         if store_root is not None:
             # The stored write casts strictly and fails on a bad value; the
             # count then comes from the Parquet copy.
-            typed = read_csv_table(spark, files, contract, multi_line)
+            typed = read_csv_table(spark, files, contract, broken)
             table = save_table(typed, name, f"{store_root.rstrip('/')}/{name}", mode="overwrite")
             return name, table.count(), len(table.columns)
-        checked = read_csv_table(spark, files, contract, multi_line, with_invalid_count=contract is not None)
+        checked = read_csv_table(spark, files, contract, broken, with_invalid_count=contract is not None)
         table = checked.drop(INVALID_COLUMN)
         table.createOrReplaceTempView(name)
         if contract is None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.schemas import EXTRACT_TABLES, TABLES
@@ -63,6 +64,17 @@ def read_extracts(spark: SparkSession, root: str, typed: bool = True) -> Extract
     return Extracts(lambda name: read_table(spark, root, name, typed))
 
 
+def present_tables(spark: SparkSession, root: str, names: tuple[str, ...] = EXTRACT_TABLES) -> dict[str, DataFrame | None]:
+    """The named tables as delivered, with None for each that the delivery lacks or that cannot be opened."""
+    found: dict[str, DataFrame | None] = {}
+    for name in names:
+        try:
+            found[name] = read_table(spark, root, name, typed=False)
+        except AnalysisException:
+            found[name] = None
+    return found
+
+
 def register_extracts(extracts: Extracts) -> None:
     """Register every extract table as a temporary view under its own name."""
     for name, df in extracts.as_dict().items():

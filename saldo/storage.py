@@ -43,3 +43,28 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Workspace:
+    """Intermediate tables of one run, deleted when its ``with`` block ends.
+
+    Nothing that outlives the block may still read them. The folder is new and
+    belongs to this run alone.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._path, self._tables = spark, new_run_dir(spark, purpose), 0
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        """Write the rows to the workspace and read them back."""
+        self._tables += 1
+        path = f"{self._path}/{self._tables}"
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *_: object) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -115,11 +115,18 @@ def test_anomaly_scores_flag_planted_outlier(spark):
     assert flagged == {"spike"}
 
 
+def test_short_histories_are_compared_with_the_bank(spark):
+    # Made-up history: a steady bank, and an account with three movements of which one is extreme.
+    rows = [(f"t{i}", i % 4, 100.0 + i) for i in range(80)] + [("a", 9, 110.0), ("b", 9, 120.0), ("c", 9, 9000000.0)]
+    book = spark.createDataFrame(rows, "transaction_id string, account_id bigint, amount double")
+    assert {r["transaction_id"] for r in models.movement_anomaly_scores(book).where("is_anomaly").collect()} == {"c"}
+
+
 def test_failure_model_held_out_calibration(spark):
     x = read_extracts(spark, data_dir("sf0.01"))
     consolidated = ledger.consolidate_transactions(x.transfer_ins, x.transfer_outs, x.pix_movements, x.d_time)
     fitted = models.movement_failure_model(consolidated, x.accounts)
-    assert 0.0 <= fitted.held_out_auc <= 1.0
+    assert 0.4 <= fitted.held_out_auc <= 0.6  # the delivered requests carry no signal of failure
     features = models.movement_features(consolidated, x.accounts).where("held_out AND label IS NOT NULL")
     observed = features.agg(F.avg("label")).first()[0]
     held = fitted.scores.join(features.select("source_table", "id").distinct(), ["source_table", "id"], "left_semi")

@@ -48,7 +48,7 @@ def test_bad_value_fails_the_load(spark, scratch):
     os.makedirs(f"{scratch}/bad/d_month")
     with open(f"{scratch}/bad/d_month/part-0.csv", "w") as handle:
         handle.write("month_id,action_month\n1,abc\n")
-    with pytest.raises(Exception):
+    with pytest.raises(csv.InvalidValueError):
         csv.ingest_csv_folders(spark, f"{scratch}/bad").collect()
 
 
