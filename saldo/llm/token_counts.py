@@ -39,7 +39,9 @@ class TokenCounter:
         pieces = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
         same = self.model.encode("a  b ", out_type=str)
         self.by_word = not any(_SPACE in p.lstrip(_SPACE) for p in pieces) and "".join(same) == f"{_SPACE}a{_SPACE * 2}b{_SPACE}"
-        self.counts: dict[str, int] = {}
+        # encoded alone, a single space at the end would be the empty text
+        self.last_space = {" ": len(self.model.encode("a ")) - len(self.model.encode("a"))}
+        self.counts = dict(self.last_space)
         self.remembered = remembered
 
     def __call__(self, text: str) -> int:
@@ -49,8 +51,8 @@ class TokenCounter:
         new = {c for c in chunks if c not in self.counts}
         if new:
             if len(self.counts) + len(new) > self.remembered:
-                self.counts.clear()
-                new = set(chunks)
+                self.counts = dict(self.last_space)
+                new = set(chunks) - {" "}
             new = list(new)
             self.counts.update(zip(new, map(len, self.model.encode([c[1:] for c in new], num_threads=1)), strict=True))
         return sum(map(self.counts.__getitem__, chunks))
