@@ -21,7 +21,6 @@ from saldo.functions.money import format_currency
 from saldo.operators.reports import (
     MONTHLY_ACCOUNT_BALANCES_SQL,
     TOP_PERFORMING_ACCOUNTS_SQL,
-    CUSTOMER_FINANCIAL_OVERVIEW_SQL,
     DAILY_TOTALS_EXACT_SQL,
 )
 from saldo.operators.ledger import UNIFY_TRANSACTIONS_SQL
@@ -153,20 +152,6 @@ WHERE account_id IN ({{accounts}})
 ORDER BY account_id, month
 """
 
-ACCOUNT_RANKINGS_SQL = f"""
-SELECT r.account_id, r.performance_rank, c.first_name || ' ' || c.last_name AS customer_name, r.total_incoming
-FROM ({TOP_PERFORMING_ACCOUNTS_SQL}) r
-JOIN accounts a ON a.account_id = r.account_id
-JOIN customers c ON c.customer_id = a.customer_id
-WHERE r.account_id IN ({{accounts}})
-"""
-
-CUSTOMER_TOTALS_SQL = f"""
-SELECT customer_id, total_transfer_in, total_transfer_out, total_pix_in, total_pix_out
-FROM ({CUSTOMER_FINANCIAL_OVERVIEW_SQL}) o
-WHERE customer_id IN ({{customers}})
-"""
-
 MONTHLY_ACTIVITY_PATTERNS_SQL = f"""
 SELECT strftime(d.transaction_date, '%Y-%m') AS month,
        CAST(sum(d.total_transfer_in + d.total_transfer_out + d.total_pix_in + d.total_pix_out) AS DOUBLE)

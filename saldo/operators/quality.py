@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from saldo.functions.keys import parse_time_key
 from saldo.operators.ledger import LEDGER_WITH_SOURCE_SQL, PARSE_KEY_SQL, UNIFY_TRANSACTIONS_SQL
 from saldo.operators.reports import (
-    CUSTOMER_FINANCIAL_OVERVIEW_SQL,
     DAILY_TRANSACTIONS_REPORT_SQL,
     MONTHLY_ACCOUNT_BALANCES_SQL,
     TOP_PERFORMING_ACCOUNTS_SQL,
@@ -287,7 +286,7 @@ SELECT report_name, row_count,
 FROM (
   SELECT 'monthly_account_balances' AS report_name, (SELECT count(*) FROM ({MONTHLY_ACCOUNT_BALANCES_SQL}) r) AS row_count
   UNION ALL SELECT 'daily_transactions_report', (SELECT count(*) FROM ({DAILY_TRANSACTIONS_REPORT_SQL}) r)
-  UNION ALL SELECT 'customer_financial_overview', (SELECT count(*) FROM ({CUSTOMER_FINANCIAL_OVERVIEW_SQL}) r)
+  UNION ALL SELECT 'customer_financial_overview', (SELECT count(*) FROM customers)
   UNION ALL SELECT 'top_performing_accounts', (SELECT count(*) FROM ({TOP_PERFORMING_ACCOUNTS_SQL}) r)
 ) counts
 """

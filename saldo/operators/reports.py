@@ -260,22 +260,6 @@ DAILY_TRANSACTIONS_REPORT_SQL = f"""
 SELECT transaction_date, {_DOUBLE_TOTALS_SQL} FROM ({DAILY_TOTALS_EXACT_SQL}) d
 """
 
-CUSTOMER_TOTALS_EXACT_SQL = f"""
-SELECT c.customer_id, c.first_name, c.last_name,
-       coalesce(sum(CASE WHEN l.transaction_type = 'transfer_in' THEN l.amount END), 0) AS total_transfer_in,
-       coalesce(sum(CASE WHEN l.transaction_type = 'transfer_out' THEN l.amount END), 0) AS total_transfer_out,
-       coalesce(sum(CASE WHEN l.transaction_type = 'pix_in' THEN l.amount END), 0) AS total_pix_in,
-       coalesce(sum(CASE WHEN l.transaction_type = 'pix_out' THEN l.amount END), 0) AS total_pix_out
-FROM customers c
-LEFT JOIN accounts a ON a.customer_id = c.customer_id
-LEFT JOIN ({UNIFY_TRANSACTIONS_SQL}) l ON l.account_id = a.account_id
-GROUP BY c.customer_id, c.first_name, c.last_name
-"""
-
-CUSTOMER_FINANCIAL_OVERVIEW_SQL = f"""
-SELECT customer_id, first_name, last_name, {_DOUBLE_TOTALS_SQL} FROM ({CUSTOMER_TOTALS_EXACT_SQL}) t
-"""
-
 ACCOUNT_INCOMING_EXACT_SQL = f"""
 SELECT a.account_id,
        coalesce(sum(CASE WHEN l.transaction_type IN ('transfer_in', 'pix_in') THEN l.amount END), 0)

@@ -191,8 +191,6 @@ def account_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 ACCOUNT_BALANCE_HISTORY_SQL = analysis.ACCOUNT_BALANCE_HISTORY_SQL.format(accounts=ACCOUNT_COHORT_SQL)
-ACCOUNT_RANKINGS_SQL = analysis.ACCOUNT_RANKINGS_SQL.format(accounts=ACCOUNT_COHORT_SQL)
-CUSTOMER_TOTALS_SQL = analysis.CUSTOMER_TOTALS_SQL.format(customers=CUSTOMER_COHORT_SQL)
 MONTHLY_ACTIVITY_PATTERNS_SQL = analysis.MONTHLY_ACTIVITY_PATTERNS_SQL.format(customers=CUSTOMER_COHORT_SQL)
 TRANSACTIONS_BY_ACCOUNT_SQL = analysis.TRANSACTIONS_BY_ACCOUNT_SQL.format(account=analysis.BUSIEST_ACCOUNT_SQL)
 ACCOUNT_MONTHLY_TOTALS_SQL = analysis.ACCOUNT_MONTHLY_TOTALS_SQL.format(account=analysis.BUSIEST_ACCOUNT_SQL)
@@ -472,8 +470,11 @@ EXPORT_CSV_SQL = f"SELECT {', '.join(TABLES['customers'].fieldNames())} FROM cus
 
 
 def _delivery_streams(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Each movement table as a stream of its files, be it one file or a folder of them."""
-    return stream.movement_streams(spark, {table: f"{root.rstrip('/')}/{table}.parquet" for table in MOVEMENT_TABLES})
+    """Each movement table as a stream of its files, be it one file or a folder of them.
+
+    A plain path would have to be a folder; a pattern may also match one file.
+    """
+    return stream.movement_streams(spark, {table: f"{root.rstrip('/')}/{table}.parque[t]" for table in MOVEMENT_TABLES})
 
 
 def streaming_ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
