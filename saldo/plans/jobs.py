@@ -14,16 +14,17 @@ busiest account for one-account views.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.operators import analysis, approx, identity, insights, ledger, models, quality, reports, tables
+from saldo.operators import analysis, approx, calendar, identity, insights, ledger, models, quality, reports, statements, tables
 from saldo.plans import migration, publishing
 from saldo.schemas import BANK_TABLES, EXTRACT_TABLES, MOVEMENT_TABLES, ORDERS, TABLES, spark_type_name
-from saldo.sources import catalog, csv, synthetic
+from saldo.sources import catalog, csv, database, synthetic
 from saldo.sources.parquet import Extracts, present_tables, read_extracts, read_table, register_extracts
-from saldo.storage import new_run_dir
+from saldo.storage import new_run_dir, stored
 from saldo.streaming import ledger_stream as stream
 
 
@@ -238,7 +239,7 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def check_reports(spark: SparkSession, root: str) -> DataFrame:
     x = read_extracts(spark, root)
-    return quality.check_reports(publishing.build_reports(_ledger(x), x.accounts, x.customers))
+    return quality.check_reports(publishing.build_reports(stored(_ledger(x), "ledger"), x.accounts, x.customers))
 
 
 # Generic table operators.
@@ -306,6 +307,14 @@ def select_limited(spark: SparkSession, root: str) -> DataFrame:
 # Further analytics.
 
 
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    return statements.account_statements(_ledger(read_extracts(spark, root)))
+
+
+def overdraft_periods(spark: SparkSession, root: str) -> DataFrame:
+    return statements.overdraft_periods(_ledger(read_extracts(spark, root)))
+
+
 def reconcile_ledger_sources(spark: SparkSession, root: str) -> DataFrame:
     return insights.reconcile_ledger_sources(*_movements(read_extracts(spark, root)))
 
@@ -378,14 +387,43 @@ def migrate_ledger(spark: SparkSession, root: str) -> DataFrame:
 def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     session = isolated(spark)
     x = read_extracts(session, root)
-    return publishing.publish_reports(session, _ledger(x), x.accounts, x.customers, new_run_dir(session, "reports"))
+    return publishing.publish_reports(session, stored(_ledger(x), "ledger"), x.accounts, x.customers, new_run_dir(session, "reports"))
+
+
+def _new_database(spark: SparkSession) -> tuple[str, str]:
+    """Name and location of a database of this run's own."""
+    return f"bank_{uuid.uuid4().hex}", new_run_dir(spark, "database")
 
 
 def create_table_as(spark: SparkSession, root: str) -> DataFrame:
-    """The daily report stored under a new name."""
-    session = isolated(spark)
-    daily = reports.daily_transactions_report(_ledger(read_extracts(session, root)))
-    return catalog.create_table_as(daily, "daily_transactions_snapshot", new_run_dir(session, "snapshot"))
+    """The daily report stored as a new table of a fresh database."""
+    name, location = _new_database(spark)
+    database.open_database(spark, name, location)
+    daily = reports.daily_transactions_report(_ledger(read_extracts(spark, root)))
+    return database.create_table(daily, name, "daily_transactions_snapshot")
+
+
+def reopen_bank_database(spark: SparkSession, root: str) -> DataFrame:
+    """The bank's tables and ledger stored in a database, then found by name and profiled in a later session."""
+    name, location = _new_database(spark)
+    first = isolated(spark)
+    database.open_database(first, name, location)
+    x = read_extracts(first, root)
+    for table, rows in {**x.as_dict(), migration.LEDGER_TABLE: _ledger(x)}.items():
+        database.create_table(rows, name, table)
+    later = isolated(spark)
+    return database.column_profile({t: later.table(f"`{name}`.`{t}`") for t in database.open_database(later, name, location)})
+
+
+def rebuild_time_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The rebuilt time lookup, stored beside its four calendar tables."""
+    x = read_extracts(spark, root)
+    base = new_run_dir(spark, "time_tables")
+    calendar.rebuilt_time_lookup(x.d_time, *_movements(x)).write.parquet(f"{base}/d_time")
+    lookup = spark.read.parquet(f"{base}/d_time")
+    for name in calendar.CALENDAR_TABLES:
+        calendar.calendar_table(lookup, name).write.parquet(f"{base}/{name}")
+    return lookup
 
 
 def publish_view(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,8 @@
 A stored table is a folder of Parquet files at a caller-given (shared) path,
 registered under its name as a session view over those files. Views are
 session scoped, so concurrent jobs that each use their own session never see
-each other's names; the files themselves are the durable copy.
+each other's names; the files themselves are the durable copy. For tables that
+later sessions find by name, see ``database``.
 """
 
 from __future__ import annotations
@@ -67,14 +68,6 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
     return spark.table(name)
 
 
-def create_table_as(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Store a query's result as a new table; fails, changing nothing, when the name is taken."""
-    spark = df.sparkSession
-    if spark.catalog.tableExists(name):
-        raise TableExistsError(f"table {name!r} already exists")
-    return save_table(df, name, path, mode="errorifexists")
-
-
 def publish_view(
     spark: SparkSession,
     name: str,

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, normalise
 from saldo.schemas import TABLES
-from saldo.sources import catalog, csv
+from saldo.sources import catalog, csv, database
 from saldo.sources.parquet import read_extracts
 
 
@@ -60,13 +61,25 @@ def test_missing_column_still_loads(spark, scratch):
     assert [(r["table_name"], r["row_count"], r["column_count"]) for r in loaded] == [("d_year", 1, 1)]
 
 
-def test_create_table_as_refuses_taken_name(spark, scratch):
-    session = spark.newSession()
-    df = session.range(3)
-    catalog.create_table_as(df, "snapshot", f"{scratch}/snapshot")
+def test_database_tables_are_found_by_later_sessions(spark, scratch):
+    name = "bank_" + uuid.uuid4().hex
+    assert database.open_database(spark, name, f"{scratch}/bank") == []
+    database.create_table(spark.range(3), name, "snapshot")
     with pytest.raises(catalog.TableExistsError):
-        catalog.create_table_as(session.range(5), "snapshot", f"{scratch}/other")
-    assert session.table("snapshot").count() == 3
+        database.create_table(spark.range(5), name, "snapshot")
+    later = spark.newSession()
+    database.append_rows(later.range(3, 5), name, "snapshot")
+    assert normalise(spark.newSession().table(f"{name}.snapshot").collect()) == [(i,) for i in range(5)]
+    # A catalog that has never heard of the tables registers them from their folders; an unfinished one is left out.
+    os.makedirs(f"{scratch}/bank/unfinished")
+    assert database.open_database(later, f"{name}_again", f"{scratch}/bank") == ["snapshot"]
+    assert later.table(f"{name}_again.snapshot").count() == 5
+    assert database.open_database(later, f"{name}_other", f"{scratch}/other") == []
+
+
+def test_column_profile_counts_rows_and_nulls(spark):
+    rows = spark.createDataFrame([(1, None), (1, "None"), (None, None)], "a long, b string")
+    assert normalise(database.column_profile({"t": rows}).collect()) == [("t", "a", 3, 1), ("t", "b", 3, 2)]
 
 
 def test_publish_view_keeps_existing_unless_replacing(spark, scratch):
