@@ -15,10 +15,15 @@ from saldo.llm import decontamination, exact_duplicates, mixture, near_duplicate
 from saldo.storage import new_run_dir, stored
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is listed."""
-    ids = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, docs.doc_id.eqNullSafe(ids.kept_id), "left_semi")
+def _only(docs: DataFrame, judged: DataFrame, keep: str) -> DataFrame:
+    """The documents whose id has a row in ``judged`` that meets the condition ``keep``.
+
+    The ids to drop are stored first. Spark then knows their size, and joins a
+    short list without shuffling the texts.
+    """
+    verdicts = judged.groupBy(F.col("doc_id").alias("dropped_id")).agg(F.bool_or(F.expr(keep)).alias("keep"))
+    dropped = stored(verdicts.where("not keep").select("dropped_id"), "dropped_documents")
+    return docs.join(dropped, docs.doc_id.eqNullSafe(dropped.dropped_id), "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,17 +33,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _only(docs, exact_duplicates.exact_duplicates(docs, "doc_id", new_run_dir(spark, "duplicate_index")).where("kept"))
+    return _only(docs, exact_duplicates.exact_duplicates(docs, "doc_id", new_run_dir(spark, "duplicate_index")), "kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each component of texts that share 80% of their five-word shingles."""
-    return _only(docs, near_duplicates.shingle_components(docs, "doc_id").where("doc_id <=> component_id"))
+    return _only(docs, near_duplicates.shingle_components(docs, "doc_id"), "doc_id <=> component_id")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without ten consecutive words of a benchmark item."""
-    return _only(docs, decontamination.contamination(docs, "doc_id", spark.read.parquet(f"{root}/benchmark.parquet"), "item_id").where("not contaminated"))
+    return _only(docs, decontamination.contamination(docs, "doc_id", spark.read.parquet(f"{root}/benchmark.parquet"), "item_id"), "not contaminated")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
