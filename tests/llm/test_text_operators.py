@@ -163,3 +163,12 @@ def test_empty_tables(spark, scratch):
         quality.quality_scores(none, quality.ByteNetwork(), "doc_id"),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_a_text_costs_the_same_alone_and_among_others():
+    table = np.random.default_rng(5).integers(-127, 128, (language_model._CONTEXTS, language_model._SLOTS), dtype=np.int8)
+    texts = ["", None, "one", "  Two words ", "é\x00", "long " * 3000, " ".join(map(str, range(2000)))]
+    together = language_model.bits_per_text(pa.array(texts), table)
+    alone = [language_model.bits_per_text(pa.array([t], pa.string()), table)[0] for t in texts]
+    assert np.allclose(together, alone, rtol=1e-5)
+    assert together[0] == together[1] > 0
