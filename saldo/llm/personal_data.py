@@ -80,12 +80,16 @@ SPELLED = {w: str(n) for n, w in enumerate("zero one two three four five six sev
 
 _NUMBER = rf"(?:{'|'.join(SPELLED)})"
 _FOREIGN = re.compile(f"[{''.join(LOOK_ALIKES)}{INVISIBLE}！-～٠-٩۰-۹०-९]")
-_SPELLED = re.compile(rf"\b{_NUMBER}(?:[ -]{_NUMBER}){{6,}}\b", re.IGNORECASE)
+_SPELLED = re.compile(rf"\b{_NUMBER}(?:[ -]{_NUMBER})*\b", re.IGNORECASE)
+#: A spelled digit beside another digit. One that stands alone is part of no identifier that the plain text hides.
+_BESIDE = re.compile(
+    rf"\b{_NUMBER}(?:[ ().-]+|[ ]dot[ ])(?:{_NUMBER}\b|[0-9])|[0-9](?:[ ().-]+|[ ]dot[ ]){_NUMBER}\b", re.IGNORECASE
+)
 _BRACKETED = re.compile(r" ?([\[({<]) ?(at|dot) ?[\])}>] ?", re.IGNORECASE)
-#: Endings that let spaced-out words pass for an address ("ann at mail dot org").
-_ENDING = r"(?:com|org|net|edu|gov|info|io|eu|uk|us|br|de|es|fr|pt)\b"
+#: A plain "dot" joins what stands beside it. A plain "at" needs a name with a dot and an ending in letters behind it
+#: ("ann at mail dot org"); "look at the dot" is no address.
 _SPACED = re.compile(
-    rf"(?<=[a-z0-9]) (?:at (?=(?:[a-z0-9-]+ dot )+{_ENDING})|dot (?=(?:[a-z0-9-]+ dot )*{_ENDING}))", re.IGNORECASE
+    r"(?<=[a-z0-9]) (?:at (?!(?:the|an?) )(?=(?:[a-z0-9-]+ dot )+[a-z]{2,}\b)|dot (?=[a-z0-9]))", re.IGNORECASE
 )
 _DOTTED = re.compile(r" dot ", re.IGNORECASE)
 
@@ -133,7 +137,7 @@ class Aligned:
 def disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
     """Identifiers that only the rewritten text shows, at their places in the original."""
     dotted = _DOTTED.search(text)
-    if not (dotted or _FOREIGN.search(text) or _BRACKETED.search(text) or _SPELLED.search(text)):
+    if not (dotted or _FOREIGN.search(text) or _BRACKETED.search(text) or _BESIDE.search(text)):
         return {}
     aligned = Aligned(text)
     aligned.rewrite(_FOREIGN, _plain_character)

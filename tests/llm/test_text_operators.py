@@ -83,6 +83,12 @@ def test_token_counts_reuse_the_cache(spark, docs, scratch):
         ("x jоhn@exаmple.com", "jоhn@exаmple.com"),
         ("plus one two one two five five five oh one two three", "plus one two one two five five five oh one two three"),
         ("look at the dot here, one two three", None),
+        ("host 192 dot 168 dot 10 dot 1 is up", "192 dot 168 dot 10 dot 1"),
+        ("at one nine two dot one six eight dot one dot one now", "one nine two dot one six eight dot one dot one"),
+        ("ann at mail dot it", "ann at mail dot it"),
+        ("ann at post dot mail dot nl, please", "ann at post dot mail dot nl"),
+        ("ring +44 20 seven nine four six oh nine", "+44 20 seven nine four six oh nine"),
+        ("a dot in the sky, version three dot two, 300 dot 1 dot 1 dot 1", None),
     ],
 )
 def test_disguised_identifiers_are_reported_in_place(text, found):
