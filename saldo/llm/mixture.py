@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from saldo.llm.words import scramble
 from saldo.storage import stored
 
+_SPACE = "\\x20\\x09-\\x0D"
+
 
 def targets(sizes: list[int], weights: list[float], total: float, most_passes: float = 2.0) -> list[float]:
     """Share ``total`` by weight; what a source cannot hold in ``most_passes`` passes is shared among the others."""
@@ -117,16 +119,21 @@ class Mixture:
 
         ``docs`` are the rows that were mixed. The pieces of a slot follow each
         other by ``first_word`` and document. A repeated key repeats its pieces.
+        White space stays as it was: it goes with the word before it, or with
+        the first word, so a document's pieces in order are its whole text.
         """
         texts = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), "source")
         whole = self.documents.where("size > 0").select("id", "s", "start", "size")
         cut = texts.join(whole, texts.doc_id.eqNullSafe(whole.id)).select(
-            "doc_id", "source", "s", "start", "size", _words("text").alias("all_words"), self._blocks().alias("blocks")
+            "doc_id", "source", "s", "start", "size", F.split("text", f"(?<=[{_SPACE}])(?=[^{_SPACE}])", -1).alias("all_words"), self._blocks().alias("blocks"),
+            F.col("text").rlike(f"^[{_SPACE}]").cast("int").alias("indent"),
         )
 
         def piece(block: Column) -> Column:
             first = F.greatest(F.lit(0), block * self.block_words - F.col("start")).cast("int")
-            return F.struct(block.alias("block"), first.alias("first_word"), F.concat_ws(" ", F.slice("all_words", first + 1, self._length(block))).alias("text"))
+            indent = F.col("indent")  # white space before the first word is an entry of its own
+            begin, count = F.when(first > 0, first + indent).otherwise(0), self._length(block) + F.when(first > 0, 0).otherwise(indent)
+            return F.struct(block.alias("block"), first.alias("first_word"), F.array_join(F.slice("all_words", begin + 1, count), "").alias("text"))
 
         cut = cut.select("doc_id", "source", "s", F.explode(F.transform("blocks", piece)).alias("p")).select("doc_id", "source", "s", "p.*")
         return self.slots.join(cut, ["s", "block"]).select("shard", "slot", "source", "doc_id", "first_word", "text")
@@ -137,7 +144,7 @@ class Mixture:
 
 
 def _words(text: str) -> Column:
-    return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), "[\\x20\\x09-\\x0D]+", -1), "")
+    return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), f"[{_SPACE}]+", -1), "")
 
 
 def mix_sources(

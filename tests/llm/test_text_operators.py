@@ -118,6 +118,15 @@ def test_mixture_keeps_targets_and_passes(spark):
     assert sorted(mixture.permuted(np.arange(777), n, n)) == list(range(777))
 
 
+def test_mixture_keeps_white_space(spark):
+    rows = [(1, "  def f(x):\n\treturn x\n\n\nf(1)  f(2)\r\n"), (2, "one\n\ntwo"), (3, " \n "), (4, "\tx"), (5, None)]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    pieces = collections.defaultdict(dict)
+    for r in mixture.mix_sources(docs, "doc_id", block_words=2, total_share=2.0).texts(docs, "doc_id").collect():
+        pieces[r.doc_id][r.first_word] = r.text
+    assert {i: "".join(t for _, t in sorted(p.items())) for i, p in pieces.items()} == {i: t for i, t in rows if t and t.strip()}
+
+
 def test_word_model_and_mixed_model(spark, docs):
     from pyspark.sql import functions as F
 
