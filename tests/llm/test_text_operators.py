@@ -140,6 +140,19 @@ def test_word_model_and_mixed_model(spark, docs):
         assert got[i][3] == pytest.approx(base) and -math.inf < got[i][4] < 0
 
 
+def test_word_order_counts(spark):
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(3)
+    pairs = ["salt sea", "warm wind", "tall tree", "grey goat", "blue bird"]
+    rows = [(i, " ".join(rng.choice(pairs, 40))) for i in range(60)]
+    words = rows[0][1].split()
+    rows += [(100, " ".join(words)), (101, " ".join(rng.permutation(words)))]
+    got = by_id(language_model.text_probabilities(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", F.col("doc_id") < 100))
+    assert got[100][3] == pytest.approx(got[101][3])
+    assert got[100][4] > 0.8 * got[101][4]
+
+
 def test_quality_network_learns_and_scores_whole_texts():
     rng = np.random.default_rng(1)
     good = [" ".join(rng.choice(["the", "of", "river", "house", "green"], 80)) for _ in range(80)]
