@@ -99,7 +99,7 @@ def page_languages(pages: DataFrame, key: str, names: list[str], table: np.ndarr
     """
     n = len(names)
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    tag = F.regexp_extract(F.substring(F.coalesce(F.col(page), F.lit("")), 1, 2000), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1)
+    tag = F.regexp_extract(F.coalesce(F.col(page), F.lit("")), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})", 1)
     parts = pages.select(F.col(key).alias("id"), F.col(page).alias("html"), host.alias("host"), F.lower(tag).alias("declared")).withColumns(
         {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
     )

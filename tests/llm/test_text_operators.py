@@ -170,9 +170,11 @@ def test_page_language_uses_markup_and_host_where_text_is_missing(spark):
     names, table = languages.fit_languages(labelled)
     german = '<html lang="de"><p>der baum und das haus und der fluss</p>'
     rows = [(i, "http://a.example.de/x", german) for i in range(9)] + [(9, "http://a.example.de/y", '<html lang="de">'), (10, None, None)]
+    rows += [(11, None, f"<!-- {'x ' * 2000} -->\n{german}")]
     rows += [(20 + i, "http://b.example.com/", '<html lang="en">the tree and the house of the river') for i in range(9)]
     found = by_id(languages.page_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), "page_id", names, table))
     assert found[0][0] == found[9][0] == "de" and found[20][0] == "en" and found[10][0] in names
+    assert found[11][3] == "de"
 
 
 def test_empty_tables(spark, scratch):
