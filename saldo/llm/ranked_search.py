@@ -33,7 +33,7 @@ from saldo.storage import Workspace, stored
 
 _BLOCK = 1 << 22  # characters of items that are searched together
 _BUCKET = 1 << 20  # terms of the documents in one bucket
-_FIRST = 1 << 13  # longest vectors that give the first bounds
+_FIRST = 1 << 13  # longest vectors that give the first bounds, about
 _SLACK = 1 + 1e-9  # keeps rounding from making a bound too small
 
 
@@ -174,7 +174,6 @@ def _searching(queries: list[tuple], vocabulary: int, most: int, bounds: list[in
 def _ranked(docs: DataFrame, texts: list[str], most: int) -> DataFrame:
     """``place`` in the block, ``rank``, ``id`` and ``score`` of the best documents for a block of items, stored."""
     id_type = docs.schema["id"].dataType.simpleString()
-    found = f"place long, score long, id {id_type}"
     words, first = hashed_words(pa.array(texts), ALPHANUMERIC)
     vocabulary = np.unique(words)
     queries = [np.searchsorted(vocabulary, np.unique(words[a:b])) for a, b in zip(first[:-1], first[1:], strict=True)]
@@ -189,13 +188,19 @@ def _ranked(docs: DataFrame, texts: list[str], most: int) -> DataFrame:
 
         schema = f"id {id_type}, length double, terms array<int>, impacts array<int>"
         vectors = counted.where(F.size("terms") > 0).mapInArrow(_weighing(documents, length), schema)
-        bounds = [1] * len(queries)
-        longest = vectors.orderBy(F.desc("length")).limit(_FIRST).mapInArrow(_searching(queries, len(vocabulary), most, bounds), found)
-        for place, score, number in longest.groupBy("place").agg(F.min("score"), F.count(F.lit(1))).collect():
-            bounds[place] = score if number == most else 1
-        best = vectors.sortWithinPartitions(F.desc("length")).mapInArrow(_searching(queries, len(vocabulary), most, bounds), found)
+        vectors = work.stored(vectors.sortWithinPartitions(F.desc("length")))
         order = W.partitionBy("place").orderBy(F.desc("score"), F.asc_nulls_first("id"))
-        return stored(best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most), "ranked_search")
+
+        def best(rows: DataFrame, bounds: list[int]) -> DataFrame:
+            found = rows.mapInArrow(_searching(queries, len(vocabulary), most, bounds), f"place long, score long, id {id_type}")
+            return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+
+        bounds = [1] * len(queries)
+        share = max(0.0, 1 - _FIRST / max(1, documents))
+        long = vectors.agg(F.percentile_approx("length", share)).first()[0] or 0.0
+        for place, score in best(vectors.where(F.col("length") >= long), bounds).where(F.col("rank") == most).select("place", "score").collect():
+            bounds[place] = score
+        return stored(best(vectors, bounds), "ranked_search")
 
 
 def best_documents(docs: DataFrame, key: str, items: DataFrame, item_key: str, text: str = "text", item_text: str = "text", most: int = 10) -> DataFrame:
@@ -218,7 +223,7 @@ def best_documents(docs: DataFrame, key: str, items: DataFrame, item_key: str, t
     found = spark.createDataFrame([], f"item {asked}, rank int, id {docs.schema['id'].dataType.simpleString()}, score long")
     for ids, texts in _blocks(items):
         named = spark.createDataFrame(list(enumerate(ids)), f"place long, item {asked}")
-        found = found.union(_ranked(docs, texts, most).join(named, "place").select("item", "rank", "id", "score"))
+        found = found.union(_ranked(docs, texts, most).join(F.broadcast(named), "place").select("item", "rank", "id", "score"))
     return found.select(F.col("item").alias(item_key), "rank", F.col("id").alias(key), "score")
 
 
