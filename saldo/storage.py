@@ -29,9 +29,21 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+def new_name() -> str:
+    """A folder name that nothing else uses."""
+    return uuid.uuid4().hex
+
+
+def finished_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders below ``location`` whose write was finished."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+    return [marker.getPath().getParent().toString() for marker in found]
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
-    return f"{shared_dir(spark).rstrip('/')}/saldo/{purpose}/{uuid.uuid4().hex}"
+    return f"{shared_dir(spark).rstrip('/')}/saldo/{purpose}/{new_name()}"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
