@@ -19,7 +19,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.operators import analysis, approx, calendar, identity, insights, ledger, models, quality, reports, statements, tables
+from saldo.operators import (
+    activity,
+    analysis,
+    approx,
+    calendar,
+    forecast,
+    identity,
+    insights,
+    ledger,
+    models,
+    pseudonyms,
+    quality,
+    reports,
+    statements,
+    tables,
+    transfers,
+)
 from saldo.plans import migration, publishing
 from saldo.schemas import BANK_TABLES, EXTRACT_TABLES, MOVEMENT_TABLES, ORDERS, TABLES, spark_type_name
 from saldo.sources import catalog, csv, database, synthetic
@@ -315,6 +331,43 @@ def overdraft_periods(spark: SparkSession, root: str) -> DataFrame:
     return statements.overdraft_periods(_ledger(read_extracts(spark, root)))
 
 
+def account_balance_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Balances of the next three months. The ledger is stored first, as the model reads it several times."""
+    x = read_extracts(spark, root)
+    return forecast.account_balance_forecast(x.accounts, stored(_ledger(x), "ledger"))
+
+
+def matched_transfers(spark: SparkSession, root: str) -> DataFrame:
+    x = read_extracts(spark, root)
+    return transfers.matched_transfers(ledger.ledger_with_source(*_movements(x), x.d_time))
+
+
+def rolling_account_velocity(spark: SparkSession, root: str) -> DataFrame:
+    return activity.rolling_account_velocity(_ledger(read_extracts(spark, root)))
+
+
+def payment_outages(spark: SparkSession, root: str) -> DataFrame:
+    x = read_extracts(spark, root)
+    requests = [read_table(spark, root, name) for name in ("transfer_requests", "pix_requests")]
+    return activity.payment_outages(x.transfer_outs, x.pix_movements, *requests, x.d_time)
+
+
+def pseudonymised_extracts(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Customer totals computed from a stored copy of the extracts without names and real ids.
+
+    Without a ``secret``, a new one is drawn and forgotten.
+    """
+    x = read_extracts(spark, root)
+    copy = new_run_dir(spark, "pseudonymised")
+    for name, table in pseudonyms.pseudonymised(x.as_dict(), secret or uuid.uuid4().hex).items():
+        table.write.parquet(f"{copy}/{name}.parquet")
+    y = read_extracts(spark, copy)
+    book = ledger.unify_transactions(*_movements(y), x.d_time)
+    overview = reports.customer_financial_overview(y.customers, y.accounts, book)
+    cities = y.customers.select("customer_id", "customer_city")
+    return cities.join(overview, "customer_id").select("customer_id", "customer_city", *reports.TOTAL_COLUMNS)
+
+
 def reconcile_ledger_sources(spark: SparkSession, root: str) -> DataFrame:
     return insights.reconcile_ledger_sources(*_movements(read_extracts(spark, root)))
 
