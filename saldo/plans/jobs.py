@@ -438,9 +438,11 @@ def migrate_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, root: str) -> DataFrame:
-    session = isolated(spark)
-    x = read_extracts(session, root)
-    return publishing.publish_reports(session, stored(_ledger(x), "ledger"), x.accounts, x.customers, new_run_dir(session, "reports"))
+    """The four reports as tables of a database of this run's own, and what checking them found."""
+    name, location = _new_database(spark)
+    database.open_database(spark, name, location)
+    x = read_extracts(spark, root)
+    return publishing.publish_reports(stored(_ledger(x), "ledger"), x.accounts, x.customers, name)
 
 
 def _new_database(spark: SparkSession) -> tuple[str, str]:

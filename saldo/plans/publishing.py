@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.operators.quality import ERROR, check_reports
@@ -12,7 +12,7 @@ from saldo.operators.reports import (
     monthly_account_balances,
     top_performing_accounts,
 )
-from saldo.sources.catalog import save_table
+from saldo.sources.database import replace_table
 
 REPORT_NAMES = (
     "monthly_account_balances",
@@ -37,24 +37,22 @@ def build_reports(ledger: DataFrame, accounts: DataFrame, customers: DataFrame)
 
 
 def publish_reports(
-    spark: SparkSession,
     ledger: DataFrame,
     accounts: DataFrame,
     customers: DataFrame,
-    store_root: str,
+    database: str,
     raise_on_error: bool = True,
 ) -> DataFrame:
-    """Store each report as a named table under ``store_root`` and check them.
+    """Store each report as a table of an open database and check them.
 
     Each report replaces an earlier table of its name. The findings (one row
     per report: report_name, row_count, severity) are stored too, as
     ``report_checks``; then, with ``raise_on_error``, an empty balance or daily
     report raises ``ReportCheckError``.
     """
-    root = store_root.rstrip("/")
     planned = build_reports(ledger, accounts, customers)
-    stored = {name: save_table(df, name, f"{root}/{name}", mode="overwrite") for name, df in planned.items()}
-    findings = save_table(check_reports(stored), "report_checks", f"{root}/report_checks", mode="overwrite")
+    stored = {name: replace_table(df, database, name) for name, df in planned.items()}
+    findings = replace_table(check_reports(stored), database, "report_checks")
     if raise_on_error:
         failed = [r["report_name"] for r in findings.where(F.col("severity") == ERROR).collect()]
         if failed:

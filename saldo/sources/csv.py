@@ -18,11 +18,13 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saldo.schemas import TABLES
+from saldo.sources.database import replace_table
+from saldo.storage import move_files, new_name
 
 # Text that marks a null on read: unquoted empty fields come back as it, while
 # quoted empty fields stay empty strings.
@@ -190,36 +192,58 @@ def ingest_csv_folders(
 def load_csv_table(
     spark: SparkSession,
     path: str,
+    database: str,
     name: str,
-    store_path: str,
     contract: T.StructType | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Create or replace the stored table ``name`` from one CSV folder with a header row."""
-    from saldo.sources.catalog import save_table
+    """Create or replace a table of an open database from one CSV folder with a header row.
 
+    A value that doesn't fit its column's type fails the load and leaves an
+    earlier table as it is.
+    """
     files = list_csv_files(spark, path)
     table = read_csv_table(spark, files, contract if contract is not None else TABLES.get(name), multi_line)
-    return save_table(table, name, store_path, mode="overwrite")
+    return replace_table(table, database, name)
+
+
+def _csv_field(df: DataFrame, name: str) -> Column:
+    """A value as it stands in a CSV file; null is nothing at all."""
+    value = F.col(f"`{name}`").cast("string")
+    if isinstance(df.schema[name].dataType, T.StringType):
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        value = F.when((value == "") | value.rlike(r'^\s|\s$|[",\r\n]'), quoted).otherwise(value)
+    return F.coalesce(value, F.lit(""))
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a folder of CSV files with a header row.
 
-    Fields holding the separator, quotes or line breaks are quoted, quotes
-    are doubled, nulls are empty unquoted fields and empty strings are a
-    quoted empty field. Leading and trailing spaces are kept; text is written
-    as UTF-8 byte for byte.
+    Text holding the separator, quotes, line breaks or leading or trailing
+    white space is quoted, quotes are doubled, nulls are empty unquoted fields
+    and empty strings are a quoted empty field. Text is written as UTF-8 byte
+    for byte. ``mode`` is 'errorifexists' or 'append'. A folder without rows
+    has one file with the header alone.
+
+    Spark's own CSV writer quotes either all fields, nulls too, or only some
+    of these. So the rows are written as text, and the files named and moved to
+    the folder when all of them are complete.
     """
-    (
-        df.write.mode(mode)
-        .option("header", "true")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    if mode not in ("errorifexists", "append"):
+        raise ValueError(f"mode must be 'errorifexists' or 'append', not {mode!r}")
+    spark, new = df.sparkSession, f"{path.rstrip('/')}-{new_name()}"
+    names = spark.createDataFrame([tuple(df.columns)], T.StructType([T.StructField(c, T.StringType()) for c in df.columns]))
+    header = ",".join(names.select(*[_csv_field(names, c) for c in names.columns]).first())
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if mode == "errorifexists" and target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+        raise FileExistsError(path)
+
+    first_of_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    line = F.concat_ws(",", *[_csv_field(df, c) for c in df.columns])
+    lines = df.select(F.when(first_of_file, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
+    spark.createDataFrame([(header,)], "value string").coalesce(1).write.text(new)
+    lines.write.mode("append").option("maxRecordsPerFile", 0).text(new)
+    move_files(spark, new, path, ".txt", ".csv")
 
 
 def read_exported_csv(spark: SparkSession, path: str, contract: T.StructType) -> DataFrame:

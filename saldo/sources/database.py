@@ -15,18 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.sources.catalog import TableExistsError
+from saldo.storage import Workspace, finished_folders
 
 
 def open_database(spark: SparkSession, name: str, location: str) -> list[str]:
     """Open the database, creating it when it is new; returns its tables' names."""
     quoted = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{quoted}'")
-    finished = spark._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/*/_SUCCESS")
-    for marker in finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished) or []:
-        folder = marker.getPath().getParent()
-        table = f"`{name}`.`{folder.getName()}`"
+    for folder in finished_folders(spark, location):
+        table = f"`{name}`.`{folder.rsplit('/', 1)[1]}`"
         if not spark.catalog.tableExists(table):
-            spark.catalog.createTable(table, path=folder.toString(), source="parquet")
+            spark.catalog.createTable(table, path=folder, source="parquet")
     return sorted(t.name for t in spark.catalog.listTables(name) if not t.isTemporary)
 
 
@@ -39,6 +38,18 @@ def create_table(df: DataFrame, database: str, name: str) -> DataFrame:
     return spark.table(table)
 
 
+def replace_table(df: DataFrame, database: str, name: str) -> DataFrame:
+    """Store the rows under a name of an open database, in place of an earlier table of that name.
+
+    They are computed and stored before the earlier table goes, so rows that
+    cannot be computed replace nothing, and may come from that table itself.
+    """
+    spark, table = df.sparkSession, f"`{database}`.`{name}`"
+    with Workspace(spark, "replaced_table") as work:
+        work.stored(df).write.format("parquet").mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
 def append_rows(df: DataFrame, database: str, name: str) -> None:
     """Add rows to a table of an open database, columns matched by name."""
     df.write.format("parquet").mode("append").saveAsTable(f"`{database}`.`{name}`")

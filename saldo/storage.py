@@ -41,6 +41,31 @@ def finished_folders(spark: SparkSession, location: str) -> list[str]:
     return [marker.getPath().getParent().toString() for marker in found]
 
 
+def put_in_place(spark: SparkSession, folder: str, target: str) -> None:
+    """Move a finished folder to ``target``. What was there is kept beside it, under a name of its own."""
+    folder, target = folder.rstrip("/"), target.rstrip("/")
+    new, old, aside = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (folder, target, f"{target}-until-{new_name()}"))
+    files = new.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(old) and not files.rename(old, aside):
+        raise OSError(f"cannot move {target}")
+    if not files.rename(new, old):
+        raise OSError(f"cannot move {folder} to {target}")
+
+
+def move_files(spark: SparkSession, folder: str, target: str, suffix: str, new_suffix: str) -> None:
+    """Move the files of a finished folder, made in this run, into another one under a new ending, and delete the first."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (folder, target))
+    files = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(new)
+    for status in files.listStatus(old):
+        name = status.getPath().getName()
+        if name.endswith(suffix):
+            moved = spark._jvm.org.apache.hadoop.fs.Path(new, name.removesuffix(suffix) + new_suffix)
+            if not files.rename(status.getPath(), moved):
+                raise OSError(f"cannot move {name} to {target}")
+    files.delete(old, True)
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark).rstrip('/')}/saldo/{purpose}/{new_name()}"

@@ -8,6 +8,7 @@ from decimal import Decimal
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import data_dir, duck_for, normalise
 from fixtures import ROWS, edge_bank
@@ -60,6 +61,22 @@ def test_rerun_after_stop_equals_one_clean_run(spark, scratch):
         assert normalise(stored.collect()) == normalise(clean.collect())
 
 
+def test_a_failed_write_leaves_the_earlier_ledger(spark, scratch, monkeypatch):
+    session = spark.newSession()
+    register_extracts(edge_bank(session))
+    migration.migrate_ledger(session, f"{scratch}/ledger", retire_sources=False)
+    before = normalise(migration.read_ledger(session, f"{scratch}/ledger").collect())
+
+    def stop(ledger, path):
+        ledger.limit(2).write.parquet(path)
+
+    monkeypatch.setattr(migration, "write_ledger", stop)
+    with pytest.raises(migration.LedgerVerificationError):
+        migration.migrate_ledger(session, f"{scratch}/ledger")
+    assert normalise(migration.read_ledger(session, f"{scratch}/ledger").collect()) == before
+    assert session.catalog.tableExists("transfer_ins")
+
+
 def _split_into_files(spark, source: str, target: str, parts: int) -> list[str]:
     table = pq.read_table(source)
     step = -(-table.num_rows // parts)

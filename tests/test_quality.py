@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from fixtures import ROWS, edge_bank
 from saldo.operators import ledger, quality, reports
 from saldo.plans import publishing
+from saldo.sources.database import open_database
 from saldo.sources.parquet import register_extracts
 
 
@@ -72,9 +74,11 @@ def test_empty_ledger_fails_the_blocking_reports(spark, scratch):
     assert severities["daily_transactions_report"] == (0, "error")
     assert severities["customer_financial_overview"] == (3, "ok")
     assert severities["top_performing_accounts"] == (4, "ok")
+    name = f"bank_{uuid.uuid4().hex}"
+    open_database(spark, name, f"{scratch}/reports")
     with pytest.raises(publishing.ReportCheckError):
-        publishing.publish_reports(session, book, x.accounts, x.customers, f"{scratch}/reports")
-    assert session.table("report_checks").count() == 4
+        publishing.publish_reports(book, x.accounts, x.customers, name)
+    assert session.table(f"{name}.report_checks").count() == 4
 
 
 def test_orphans_per_source_table(spark):

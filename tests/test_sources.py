@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import uuid
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from conftest import data_dir, normalise
@@ -27,6 +29,37 @@ def test_export_and_read_back_keeps_every_byte(spark, scratch):
     assert normalise(back.collect()) == normalise(df.collect())
 
 
+def test_exported_bytes(spark, scratch):
+    """Made-up text: what needs quotes has them, and nothing else."""
+    rows = [(1, " a", None), (2, "b\t", ""), (None, "c\r", 'd"e'), (4, "f g", "h,i"), (5, "j\n", "\\k#")]
+    df = spark.createDataFrame(rows, 'a long, `b,"c` string, d string').coalesce(1)
+    csv.export_csv(df, f"{scratch}/some")
+    header = 'a,"b,""c",d\n'
+    body = '1," a",\n2,"b\t",""\n,"c\r","d""e"\n4,f g,"h,i"\n5,"j\n",\\k#\n'
+    files = [open(path, newline="", encoding="utf-8").read() for path in glob.glob(f"{scratch}/some/*")]
+    assert sorted(files) == [header, header + body]
+    with pytest.raises(FileExistsError):
+        csv.export_csv(df, f"{scratch}/some")
+    csv.export_csv(df.limit(0), f"{scratch}/none")
+    assert spark.read.option("header", "true").csv(f"{scratch}/none").columns == df.columns
+
+
+def test_loaded_table_is_found_by_name_and_replaced(spark, scratch):
+    name = f"bank_{uuid.uuid4().hex}"
+    database.open_database(spark, name, f"{scratch}/database")
+    for year in (2019, 2020):
+        os.makedirs(f"{scratch}/{year}")
+        with open(f"{scratch}/{year}/years.csv", "w") as handle:
+            handle.write(f"action_year,year_id\n{year},1\n")
+        csv.load_csv_table(spark, f"{scratch}/{year}", name, "d_year")
+        assert [tuple(r) for r in spark.newSession().table(f"{name}.d_year").collect()] == [(1, year)]
+    with open(f"{scratch}/2020/bad.csv", "w") as handle:
+        handle.write("year_id,action_year\n2,soon\n")
+    with pytest.raises(PySparkException):
+        csv.load_csv_table(spark, f"{scratch}/2020", name, "d_year")
+    assert [tuple(r) for r in spark.table(f"{name}.d_year").collect()] == [(1, 2020)]
+
+
 def test_folders_with_shuffled_headers_bind_by_name(spark, scratch):
     x = read_extracts(spark, data_dir("odd"))
     for name in ("accounts", "transfer_ins"):
