@@ -41,7 +41,7 @@ def test_exported_bytes(spark, scratch):
     with pytest.raises(FileExistsError):
         csv.export_csv(df, f"{scratch}/some")
     csv.export_csv(df.limit(0), f"{scratch}/none")
-    assert spark.read.option("header", "true").csv(f"{scratch}/none").columns == df.columns
+    assert spark.read.options(header="true", escape='"').csv(f"{scratch}/none").columns == df.columns
 
 
 def test_loaded_table_is_found_by_name_and_replaced(spark, scratch):
