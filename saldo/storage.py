@@ -95,16 +95,6 @@ class Workspace:
     def __enter__(self) -> Workspace:
         return self
 
-    def lean(self, df: DataFrame) -> DataFrame:
-        """``stored``, for large steps: shuffle files that no plan needs any more are deleted right after.
-
-        Spark deletes them when the driver's JVM finds their plans to be
-        garbage, which a large or idle driver may not do for hours.
-        """
-        kept = self.stored(df)
-        self._spark._jvm.System.gc()
-        return kept
-
     def stored(self, df: DataFrame) -> DataFrame:
         """Write the rows to the workspace and read them back."""
         self._tables += 1
