@@ -95,7 +95,8 @@ def page_languages(pages: DataFrame, key: str, names: list[str], table: np.ndarr
 
     ``weight`` is the number of pages that each level of smoothing counts for.
     A null page or address gives no evidence of its kind; a page without any
-    has the most common language's share.
+    has the most common language's share. Without ``names``, languages and
+    probabilities are null.
     """
     n = len(names)
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -103,6 +104,10 @@ def page_languages(pages: DataFrame, key: str, names: list[str], table: np.ndarr
     parts = pages.select(F.col(key).alias("id"), F.col(page).alias("html"), host.alias("host"), F.lower(tag).alias("declared")).withColumns(
         {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
     )
+    declared, host = F.nullif("declared", F.lit("")).alias("declared"), F.nullif("host", F.lit("")).alias("host")
+    if not names:
+        unknown = [F.lit(None).cast(kind).alias(c) for c, kind in (("language", "string"), ("probability", "double"), ("text_language", "string"))]
+        return parts.select(F.col("id").alias(key), *unknown, declared, host)
     schema = f"id {pages.schema[key].dataType.simpleString()}, host string, domain string, suffix string, declared string, likelihood array<double>, guess long"
     read = stored(parts.select("id", "html", "host", "domain", "suffix", "declared").mapInArrow(_reading(table, saturation), schema), "languages")
 
@@ -131,8 +136,8 @@ def page_languages(pages: DataFrame, key: str, names: list[str], table: np.ndarr
         F.get(labels, (F.array_position("fused", F.col("best")) - 1).cast("int")).alias("language"),
         (1 / F.aggregate("fused", F.lit(0.0), lambda a, b: a + F.exp(b - F.col("best")))).alias("probability"),
         F.get(labels, F.col("guess").cast("int")).alias("text_language"),
-        F.nullif("declared", F.lit("")).alias("declared"),
-        F.nullif("host", F.lit("")).alias("host"),
+        declared,
+        host,
     )
 
 

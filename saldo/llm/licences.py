@@ -97,11 +97,16 @@ def licence_notices(docs: DataFrame, key: str, text: str = "text", kept: int = 4
         return _where(F.array_contains("known", word), begins, "array<struct<notice: int, at: int>>")
 
     phrases = F.concat(*[naming(phrase, label) for phrase, label in PHRASES.items()])
-    proposed = F.concat(*[proposing(*posting) for posting in postings])
+    proposed = F.sort_array(F.concat(*[proposing(*posting) for posting in postings]))
     rows = rows.withColumn("phrases", _where(named, phrases, "array<struct<label: string, at: int>>")).withColumn(
         "proposed", _where(F.size("known") >= 2, proposed, "array<struct<notice: int, at: int>>")
     )
-    agreed = F.filter(F.array_distinct("proposed"), lambda c: F.size(F.filter("proposed", lambda x: x == c)) >= agreeing)
+
+    def first_of_enough(c: Column, i: Column) -> Column:
+        """Whether a run of equal proposals begins here and is long enough; they are sorted."""
+        return (F.get("proposed", i + agreeing - 1) == c) & ~F.coalesce(F.get("proposed", i - 1) == c, F.lit(False))
+
+    agreed = F.filter("proposed", first_of_enough)
 
     templates = F.array(
         *[
