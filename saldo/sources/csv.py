@@ -13,6 +13,7 @@ instead of turning silently into null.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +34,9 @@ _READ_NULL = "\u0000"
 #: Columns whose text people typed.
 _FREE_TEXT = {"country", "state", "city", "first_name", "last_name", "country_name"}
 
+#: What text has to hold to be quoted in an exported file.
+_QUOTED = re.compile(r'^\s|\s$|[",\r\n]')
+
 INVALID_COLUMN = "_invalid_values"
 
 
@@ -212,7 +216,7 @@ def _csv_field(df: DataFrame, name: str) -> Column:
     value = F.col(f"`{name}`").cast("string")
     if isinstance(df.schema[name].dataType, T.StringType):
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        value = F.when((value == "") | value.rlike(r'^\s|\s$|[",\r\n]'), quoted).otherwise(value)
+        value = F.when((value == "") | value.rlike(_QUOTED.pattern), quoted).otherwise(value)
     return F.coalesce(value, F.lit(""))
 
 
@@ -232,8 +236,7 @@ def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     if mode not in ("errorifexists", "append"):
         raise ValueError(f"mode must be 'errorifexists' or 'append', not {mode!r}")
     spark, new = df.sparkSession, f"{path.rstrip('/')}-{new_name()}"
-    names = spark.createDataFrame([tuple(df.columns)], T.StructType([T.StructField(c, T.StringType()) for c in df.columns]))
-    header = ",".join(names.select(*[_csv_field(names, c) for c in names.columns]).first())
+    header = ",".join(f'"{c.replace(chr(34), chr(34) * 2)}"' if _QUOTED.search(c) else c for c in df.columns)
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     if mode == "errorifexists" and target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
         raise FileExistsError(path)
@@ -241,7 +244,7 @@ def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     first_of_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
     line = F.concat_ws(",", *[_csv_field(df, c) for c in df.columns])
     lines = df.select(F.when(first_of_file, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value"))
-    spark.createDataFrame([(header,)], "value string").coalesce(1).write.text(new)
+    spark.range(0, 1, 1, 1).select(F.lit(header).alias("value")).write.text(new)
     lines.write.mode("append").option("maxRecordsPerFile", 0).text(new)
     move_files(spark, new, path, ".txt", ".csv")
 
