@@ -27,7 +27,7 @@ TEXTS = [
     "neighbourhoods " * 9_000,
     "don't " * 30_000,
     "naïve Straße Ωμέγα 数字とかな 한국어 ไทย १२३ ½ Ⅷ 🙂🙃 𝔘𝔫𝔦 𐐷 \U000323af",
-    "\x1c\x1d\x1e\x1f\x85\xa0 　​﻿\x00",
+    "\x1c\x1d\x1e\x1f\x85\xa0\u2028\u3000\u200b\ufeff\x00",
     "a<|endoftext|>b<|endoftext|><|endoftext|> c <|endoftex",
     "<|endoftext|>",
 ]
@@ -41,7 +41,7 @@ def library():
 @pytest.fixture(scope="module")
 def own():
     with open(MODEL, encoding="utf-8") as file:
-        return BytePairs(file.read(), (byte_pairs._word_pattern("￿"), byte_pairs._word_pattern("\U0010ffff")))
+        return BytePairs(file.read(), (byte_pairs._word_pattern("\uffff"), byte_pairs._word_pattern("\U0010ffff")))
 
 
 def test_texts_as_the_library_does(spark, library):
