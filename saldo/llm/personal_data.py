@@ -85,7 +85,9 @@ _SPELLED = re.compile(rf"\b{_NUMBER}(?:[ -]{_NUMBER})*\b", re.IGNORECASE)
 _BESIDE = re.compile(
     rf"\b{_NUMBER}(?:[ ().-]+|[ ]dot[ ])(?:{_NUMBER}\b|[0-9])|[0-9](?:[ ().-]+|[ ]dot[ ]){_NUMBER}\b", re.IGNORECASE
 )
-_BRACKETED = re.compile(r" ?([\[({<]) ?(at|dot) ?[\])}>] ?", re.IGNORECASE)
+_BRACKETED = re.compile(r" ?([\[({<]) ?(at|dot|@) ?[\])}>] ?|(?<=[a-z0-9])[\[({<]\.[\])}>](?=[a-z0-9])", re.IGNORECASE)
+#: An address with spaces around all of its signs.
+_SPREAD = re.compile(r"(?<=[A-Za-z0-9]) @ [A-Za-z0-9-]+(?: \. [A-Za-z0-9-]+)+")
 #: A plain "dot" joins what stands beside it. A plain "at" needs a name with a dot and an ending in letters behind it
 #: ("ann at mail dot org"); "look at the dot" is no address.
 _SPACED = re.compile(
@@ -108,7 +110,11 @@ def _plain_digits(match: re.Match) -> str:
 
 
 def _plain_sign(match: re.Match) -> str:
-    return "@" if "at" in match[0].lower() else "."
+    return "@" if "at" in match[0].lower() or "@" in match[0] else "."
+
+
+def _without_spaces(match: re.Match) -> str:
+    return match[0].replace(" ", "")
 
 
 class Aligned:
@@ -135,21 +141,26 @@ class Aligned:
 
 
 def disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Identifiers that only the rewritten text shows, at their places in the original."""
+    """Identifiers that only the rewritten text shows whole, at their places in the original.
+
+    One may hold a plain identifier: where a letter of an address is a
+    look-alike, the plain text shows the part behind it.
+    """
     dotted = _DOTTED.search(text)
-    if not (dotted or _FOREIGN.search(text) or _BRACKETED.search(text) or _BESIDE.search(text)):
+    if not (dotted or _FOREIGN.search(text) or _BRACKETED.search(text) or _BESIDE.search(text) or _SPREAD.search(text)):
         return {}
     aligned = Aligned(text)
     aligned.rewrite(_FOREIGN, _plain_character)
     aligned.rewrite(_SPELLED, _plain_digits)
     aligned.rewrite(_BRACKETED, _plain_sign)
+    aligned.rewrite(_SPREAD, _without_spaces)
     if dotted:
         aligned.rewrite(_SPACED, _plain_sign)
     found = {}
     for kind, spans in identifiers(aligned.text).items():
         known = plain[kind]
         sources = map(aligned.source, spans)
-        found[kind] = [s for s in sources if not any(s[0] < b and a < s[1] for a, b in known)]
+        found[kind] = [s for s in sources if s not in known and all(b <= s[0] or s[1] <= a or (s[0] <= a and b <= s[1]) for a, b in known)]
     return found
 
 
