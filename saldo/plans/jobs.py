@@ -31,6 +31,7 @@ from saldo.operators import (
     models,
     pseudonyms,
     quality,
+    references,
     reports,
     statements,
     tables,
@@ -253,6 +254,11 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_foreign_keys(read_extracts(spark, root).as_dict())
 
 
+def undeclared_references(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns refer to which tables, by their values alone."""
+    return references.undeclared_references(read_extracts(spark, root).as_dict())
+
+
 def check_reports(spark: SparkSession, root: str) -> DataFrame:
     x = read_extracts(spark, root)
     return quality.check_reports(publishing.build_reports(stored(_ledger(x), "ledger"), x.accounts, x.customers))
