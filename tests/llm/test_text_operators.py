@@ -198,7 +198,14 @@ def test_empty_tables(spark, scratch):
 def test_a_text_costs_the_same_alone_and_among_others():
     table = np.random.default_rng(5).integers(-127, 128, (language_model._CONTEXTS, language_model._SLOTS), dtype=np.int8)
     texts = ["", None, "one", "  Two words ", "é\x00", "long " * 3000, " ".join(map(str, range(2000)))]
-    together = language_model.bits_per_text(pa.array(texts), table)
-    alone = [language_model.bits_per_text(pa.array([t], pa.string()), table)[0] for t in texts]
+
+    def bits(some, known):
+        some = pa.array(some, pa.string())
+        return language_model.bits_per_text(some, language_model._hashes(some), known)
+
+    together = bits(texts, language_model.Hints(table))
+    remembering, forgetting = language_model.Hints(table), language_model.Hints(table, most=0)
+    alone = [bits([t], remembering)[0] for t in texts]
+    np.testing.assert_allclose([bits([t], forgetting)[0] for t in texts], alone, rtol=1e-5)
     assert np.allclose(together, alone, rtol=1e-5)
     assert together[0] == together[1] > 0
