@@ -16,10 +16,14 @@ retention rules.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.operators.ledger import LEDGER_COLUMNS, ledger_with_source, transaction_id
+from saldo.operators.reports import monthly_account_balances
 from saldo.plans.migration import PARTITION_COLUMN, read_ledger, write_ledger
 from saldo.schemas import LEDGER
 from saldo.storage import Workspace, finished_folders, new_name
@@ -60,6 +64,22 @@ def merged_ledger(spark: SparkSession, location: str, version: int | None = None
     return _read(spark, _folders(spark, location, version))
 
 
+def balances_as_known(spark: SparkSession, location: str, versions: Iterable[int] | None = None) -> DataFrame:
+    """``monthly_account_balances`` as it stood right after each merge, with the merge's number as ``known_after``.
+
+    All finished merges are answered for, or those in ``versions``. Only what
+    the merges stored is read, so later deliveries never change an answer.
+    """
+    known = ledger_versions(spark, location)
+    wanted = known if versions is None else sorted(set(versions))
+    if missing := set(wanted) - set(known):
+        raise ValueError(f"no finished merge has the number {min(missing)}")
+    answers = [
+        monthly_account_balances(merged_ledger(spark, location, version)).select(F.lit(version).alias("known_after"), "*") for version in wanted
+    ]
+    return reduce(DataFrame.union, answers) if answers else spark.createDataFrame([], "known_after int, account_id long, month date, account_balance double")
+
+
 def merge_delivery(
     spark: SparkSession,
     location: str,

@@ -88,3 +88,17 @@ def test_untouched_months_are_not_written_again(spark, scratch):
     merging.merge_delivery(spark, scratch, corrected, x.transfer_outs.limit(0), x.pix_movements.limit(0), x.d_time)
     replaced = set(before) - set(merging.merged_ledger(spark, scratch).inputFiles())
     assert replaced and all("request_month=2020-03-01" in path for path in replaced)
+
+
+def test_balances_as_known_stay_as_they_were(spark, scratch):
+    def known(versions=None):
+        return sorted((r.known_after, r.account_id, r.month.month, r.account_balance) for r in merging.balances_as_known(spark, scratch, versions).collect())
+
+    assert known() == []
+    merging.merge_delivery(spark, scratch, *bank_of(spark, transfer_ins=[(1, 10, Decimal(5), 2, "2", "a")]))
+    assert known() == [(1, 10, 1, 5.0)]
+    merging.merge_delivery(spark, scratch, *bank_of(spark, transfer_ins=[(1, 10, Decimal(9), 2, "2", "b")], transfer_outs=[(1, 10, Decimal(7), 3, "3", "a")]))
+    assert known() == [(1, 10, 1, 5.0), (2, 10, 1, 9.0), (2, 10, 3, 2.0)]
+    assert known([1]) == [(1, 10, 1, 5.0)]
+    with pytest.raises(ValueError, match="number 3"):
+        merging.balances_as_known(spark, scratch, [2, 3])
