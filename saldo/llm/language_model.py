@@ -35,7 +35,7 @@ _AT_ONCE = 1 << 15  # bytes whose decisions are worked on together: few enough f
 _HEAD = 4  # bytes at a word's start whose contexts reach into the words before
 _TURN = 16  # words before a text's weights are first refined; later turns grow with what has been read
 _LONGEST_TURN = 1 << 13
-_RATE, _MOST = 0.02, 0.25  # how far a refinement goes: with the root of the decisions it learns from, every fourth, up to a limit
+_RATE, _MOST = 0.02, 0.25  # how far a refinement goes: with the root of the decisions it learns from, up to a limit
 #: Weights that a text begins with, from the shortest context to the word so far.
 _START = np.array([0.0, 0.2, 0.3, 0.3, 0.3], dtype=np.float32)
 
@@ -337,33 +337,45 @@ def bits_per_text(texts: pa.Array, words: np.ndarray, known: Hints) -> np.ndarra
 def _mixed(hints: np.ndarray, begin: np.ndarray, counts: np.ndarray, parts: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Length in nats of some texts, whose words begin at ``first``; ``parts`` says where each word's hints are."""
     gates = _CONTEXTS + 1
-    weights = np.zeros((len(first) - 1, gates, 8), dtype=np.float32)
-    weights[:, :, :_CONTEXTS] = _START / 16
+    weights = np.empty((_CONTEXTS, len(first) - 1, gates), dtype=np.float32)
+    weights[:] = _START[:, None, None] / 16
     total = np.zeros(len(first) - 1)
     live, done = np.arange(len(first) - 1), 0
     while len(live):
-        taken = np.minimum(first[live + 1] - first[live] - done, min(max(_TURN, done // 4), _LONGEST_TURN))
+        turn = min(max(_TURN, done // 4), _LONGEST_TURN)
+        taken = np.minimum(first[live + 1] - first[live] - done, turn)
         now = parts[np.repeat(first[live] + done, taken) + _ramp(taken)].ravel()
         steps = counts.take(now)
-        seen = hints.take(np.repeat(begin.take(now) - np.cumsum(steps) + steps, steps) + np.arange(steps.sum())).view(np.int8).reshape(-1, 8)
-        text_begin = np.append(0, np.cumsum(steps))[2 * (np.cumsum(taken) - taken)]
+        ends = np.cumsum(steps)
+        seen = hints.take(np.repeat(begin.take(now) - ends + steps, steps) + np.arange(ends[-1])).view(np.int8).reshape(-1, 8)
+        text_begin = np.append(0, ends)[2 * (np.cumsum(taken) - taken)]
         per_text = np.diff(np.append(text_begin, len(seen)))
-        cell = np.repeat(gates * np.arange(len(live)), per_text) + seen[:, _CONTEXTS]
-        seen = seen.astype(np.float32)
-        own = weights[live].reshape(-1, 8)
-        leaning = seen * own.take(cell, axis=0)
-        odds = np.exp(np.minimum(-sum(leaning[:, k] for k in range(_CONTEXTS)), 80))  # against the true outcome
+        gate = np.ascontiguousarray(seen[:, _CONTEXTS])
+        cell = np.repeat(gates * np.arange(len(live)), per_text)
+        cell += gate
+        seen = np.ascontiguousarray(seen[:, :_CONTEXTS].T).astype(np.float32)
+        own = weights[:, live].reshape(_CONTEXTS, -1)
+        odds = np.zeros(len(cell), dtype=np.float32)  # against the true outcome
+        for k in range(_CONTEXTS):
+            odds -= seen[k] * own[k].take(cell)
+        odds = np.exp(np.minimum(odds, 80))
         total[live] += np.add.reduceat(np.log(1 + odds), text_begin, dtype=np.float64)
 
-        fourth = np.repeat(text_begin, (per_text + 3) // 4) + 4 * _ramp((per_text + 3) // 4)  # counted from each text's own start
-        cell, seen, miss = cell.take(fourth), seen.take(fourth, axis=0), odds.take(fourth)
-        miss /= 1 + miss
-        learned = np.maximum(1, np.bincount(cell, minlength=len(own)))
+        # Every decision pulls at the weights of its gate. Most have seen all contexts; those are summed text by text.
+        partly = np.flatnonzero(gate != _CONTEXTS)
+        cell = cell.take(partly)
+        learned = np.bincount(cell, minlength=own.shape[1])
+        learned[_CONTEXTS::gates] = per_text - learned.reshape(-1, gates).sum(axis=1)
+        learned = np.maximum(1, learned)
         rate = np.minimum(_RATE * np.sqrt(learned), _MOST) / learned / 256
+        seen *= odds / (1 + odds)
         for k in range(_CONTEXTS):
-            own[:, k] += rate * np.bincount(cell, weights=miss * seen[:, k], minlength=len(own))
-        weights[live] = own.reshape(-1, gates, 8)
-        done += min(max(_TURN, done // 4), _LONGEST_TURN)
+            pull = np.bincount(cell, weights=seen[k].take(partly), minlength=own.shape[1])
+            seen[k, partly] = 0
+            pull[_CONTEXTS::gates] = np.add.reduceat(seen[k], text_begin)
+            own[k] += rate * pull
+        weights[:, live] = own.reshape(_CONTEXTS, -1, gates)
+        done += turn
         live = live[first[live + 1] - first[live] > done]
     return total
 

@@ -209,3 +209,17 @@ def test_a_text_costs_the_same_alone_and_among_others():
     np.testing.assert_allclose([bits([t], forgetting)[0] for t in texts], alone, rtol=1e-5)
     assert np.allclose(together, alone, rtol=1e-5)
     assert together[0] == together[1] > 0
+
+
+def test_weights_learn_from_every_decision():
+    def second_turn(wrong):
+        """Length of a second turn of 16 words, after a first one that was misled at one place."""
+        hints = np.zeros((17, 8), dtype=np.int8)
+        hints[:, : language_model._CONTEXTS], hints[:, language_model._CONTEXTS] = 16, language_model._CONTEXTS
+        hints[wrong, : language_model._CONTEXTS] = -100
+        begin, counts = np.array([0, 16, 16]), np.array([16, 1, 0])
+        parts = np.array([[0, 2]] + [[2, 2]] * 15 + [[1, 2]] * 16)
+        return language_model._mixed(hints.view(np.int64)[:, 0], begin, counts, parts, np.array([0, 32]))[0]
+
+    lengths = [second_turn(wrong) for wrong in range(16)]
+    assert np.allclose(lengths, lengths[0], rtol=1e-5)
