@@ -78,9 +78,10 @@ def movement_failure_model(consolidated: DataFrame, accounts: DataFrame, max_ite
     """Train on labelled movements outside the held-out fifth and score every movement.
 
     ``scores`` has one row per movement: source_table, id, account_id,
-    failure_risk (probability of failure), held_out.
+    failure_risk (probability of failure), held_out. The features are stored
+    first, as fitting, testing and scoring each read them.
     """
-    features = movement_features(consolidated, accounts)
+    features = stored(movement_features(consolidated, accounts), "failure_model")
     estimator = Pipeline(
         stages=[
             StringIndexer(inputCols=["kind", "account_status"], outputCols=["kind_ix", "status_ix"], handleInvalid="keep"),

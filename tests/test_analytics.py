@@ -133,3 +133,10 @@ def test_failure_model_held_out_calibration(spark):
     predicted = held.agg(F.avg("failure_risk")).first()[0]
     assert abs(predicted - observed) < 0.02
     assert fitted.scores.count() == consolidated.count()
+
+
+def test_failure_model_computes_features_once(spark):
+    x = read_extracts(spark, data_dir("sf0.001"))
+    consolidated = ledger.consolidate_transactions(x.transfer_ins, x.transfer_outs, x.pix_movements, x.d_time)
+    files = models.movement_failure_model(consolidated, x.accounts, max_iter=2).scores.inputFiles()
+    assert files and not set(files) & set(consolidated.inputFiles())
