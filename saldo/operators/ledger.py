@@ -149,6 +149,21 @@ def attach_timestamps(rows: DataFrame, d_time: DataFrame, many_missing: bool = F
     return joined.select(*rows.columns, "requested_at", "completed_at")
 
 
+#: The texts that a movement's labels can have.
+_LABELS = {
+    "source_table": [source.table for source in MOVEMENT_SOURCES],
+    "transaction_type": ["transfer_in", "transfer_out", "pix_in", "pix_out", "pix"],
+}
+
+
+def _labelled_with_timestamps(rows: DataFrame, d_time: DataFrame, many_missing: bool = False) -> DataFrame:
+    """``attach_timestamps`` for rows with labels, which go through its shuffles as short numbers instead of texts."""
+    texts = {name: F.array(*map(F.lit, known)) for name, known in _LABELS.items()}
+    numbered = rows.withColumns({name: F.array_position(known, F.col(name)).cast("int") for name, known in texts.items()})
+    resolved = attach_timestamps(numbered, d_time, many_missing)
+    return resolved.withColumns({name: F.get(known, F.col(name) - 1) for name, known in texts.items()})
+
+
 def resolve_time_keys(
     transfer_ins: DataFrame, transfer_outs: DataFrame, pix_movements: DataFrame, d_time: DataFrame
 ) -> DataFrame:
@@ -191,7 +206,7 @@ def ledger_with_source(
         "completed_key",
         status_or_null("status_raw").alias("status"),
     )
-    resolved = attach_timestamps(typed, d_time)
+    resolved = _labelled_with_timestamps(typed, d_time)
     return resolved.select(
         transaction_id("source_table", "id").alias("transaction_id"),
         "account_id",
@@ -231,18 +246,20 @@ def consolidate_transactions(
     Nothing is dropped: rows with null amounts or bad keys stay, with null
     timestamps where a key is invalid or unknown.
     """
-    rows = movement_rows(transfer_ins, transfer_outs, pix_movements)
-    resolved = attach_timestamps(rows, d_time, many_missing=True)
-    return resolved.select(
+    rows = movement_rows(transfer_ins, transfer_outs, pix_movements).select(
         "source_table",
         "id",
         "account_id",
         "amount",
         F.col("direction_type").alias("transaction_type"),
-        "requested_at",
-        "completed_at",
+        "requested_key",
+        "completed_key",
         status_or_null("status_raw").alias("status"),
     )
+    resolved = _labelled_with_timestamps(rows, d_time, many_missing=True)
+    return resolved.select(
+        "source_table", "id", "account_id", "amount", "transaction_type", "requested_at", "completed_at", "status"
+    )
 
 
 # Reference SQL (DuckDB dialect) over the extract tables registered under

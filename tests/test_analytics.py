@@ -140,3 +140,15 @@ def test_failure_model_computes_features_once(spark):
     consolidated = ledger.consolidate_transactions(x.transfer_ins, x.transfer_outs, x.pix_movements, x.d_time)
     files = models.movement_failure_model(consolidated, x.accounts, max_iter=2).scores.inputFiles()
     assert files and not set(files) & set(consolidated.inputFiles())
+
+
+def test_consolidation_shuffles_short_rows(spark, capsys):
+    x = read_extracts(spark, data_dir("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ledger.consolidate_transactions(x.transfer_ins, x.transfer_outs, x.pix_movements, x.d_time).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("_raw#" in columns or "in_or_out#" in columns for columns in shuffled)
