@@ -55,6 +55,19 @@ def test_no_movements(spark):
     assert [r.forecast_balance for r in found] == [0, 0, 0]
 
 
+def test_ledger_is_read_once(spark):
+    accounts, ledger = bank(spark, lambda account: 100)
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(amount):
+        read.add(1)
+        return amount
+
+    counted = ledger.withColumn("amount", F.udf(seen, LEDGER["amount"].dataType).asNondeterministic()("amount"))
+    account_balance_forecast(accounts, counted).collect()
+    assert read.value == ledger.count()
+
+
 def test_delivered_bank_against_the_month_that_came(spark):
     """Forecasts for January 2021 begin where December's balances end."""
     folder = data_dir("sf0.01")
