@@ -181,6 +181,28 @@ def transaction_id(source_table: F.Column | str, movement_id: F.Column | str) ->
     return F.concat_ws(":", table, ident.cast("string"))
 
 
+def with_short_ids(ledger: DataFrame) -> DataFrame:
+    """The ledger with ``id_table`` and ``id_number`` for its ``transaction_id``: half as many bytes to shuffle.
+
+    ``with_transaction_ids`` puts the texts back. One that is no table and
+    number stays whole in ``id_table``.
+    """
+    whole = F.col("transaction_id")
+    table, number = F.substring_index(whole, ":", 1), F.substring_index(whole, ":", -1).try_cast("bigint")
+    splits = transaction_id(table, number) == whole
+    return ledger.select(
+        F.when(splits, table).otherwise(whole).alias("id_table"),
+        F.when(splits, number).alias("id_number"),
+        *[c for c in ledger.columns if c != "transaction_id"],
+    )
+
+
+def with_transaction_ids(short: DataFrame) -> DataFrame:
+    """Undo ``with_short_ids``."""
+    rest = [c for c in short.columns if c not in ("id_table", "id_number")]
+    return short.select(transaction_id("id_table", "id_number").alias("transaction_id"), *rest)
+
+
 def ledger_with_source(
     transfer_ins: DataFrame,
     transfer_outs: DataFrame,

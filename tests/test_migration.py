@@ -137,3 +137,14 @@ def test_compacted_change_log_reads_the_same(spark, scratch):
     want = normalise(con.execute(reports.DAILY_TRANSACTIONS_REPORT_SQL).fetchall())
     assert normalise(stream.read_daily_totals(spark, f"{scratch}/daily", snapshots).collect()) == want
     assert normalise(stream.read_daily_totals(spark, f"{scratch}/daily").collect()) == want
+
+
+def test_ledger_ids_of_any_form_are_stored_as_they_are(spark, scratch):
+    """The ids are made up for the test."""
+    ids = ["transfer_ins:7", "transfer_ins:-7", "transfer_ins:07", "transfer_ins", "7", ":7", "a:b:7", "pix_movements:99999999999999999999", "", "a: 7"]
+    rows = spark.createDataFrame([(i,) for i in ids], "transaction_id string")
+    rows = rows.selectExpr("transaction_id", "1L account_id", "1.00BD amount", "'pix' transaction_type", "timestamp_ntz'2020-01-05' requested_at")
+    short = ledger.with_short_ids(rows).where("id_number is not null").select("id_table", "id_number")
+    assert sorted(map(tuple, short.collect())) == [("", 7), ("transfer_ins", -7), ("transfer_ins", 7)]
+    migration.write_ledger(rows, f"{scratch}/ledger")
+    assert sorted(r[0] for r in migration.read_ledger(spark, f"{scratch}/ledger").select("transaction_id").collect()) == sorted(ids)
