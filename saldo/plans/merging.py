@@ -2,33 +2,41 @@
 
 A movement is a source table and an id. The version delivered last counts: it
 replaces the earlier one, in whatever month that stands, or removes it when it
-fails cleaning. A delivery costs what it touches: one pass over the ledger's
-id column finds the months that hold earlier versions, and only these months
-and those of the new versions are written again.
-
-Nothing is changed in place. New month folders are written beside the old
-ones, and the merge counts from the moment its list of current folders is
-finished. So a merge that is stopped anywhere leaves the ledger as it was and
-can simply be run again, and readers of an earlier version are not disturbed.
-Folders that no wanted version lists any more are left to the storage's
-retention rules.
+fails cleaning.
+
+The ledger consists of parts, each a request month's rows from one merge. A
+delivery costs what it touches: its own rows become new parts, one pass over
+the ledger's id column finds the parts that hold earlier versions, and only
+these are written again without them. A month that has come to many parts is
+gathered into one.
+
+Nothing is changed in place. New parts are written beside the old ones, and
+the merge counts from the moment its list of current parts is finished. So a
+merge that is stopped anywhere leaves the ledger as it was and can simply be
+run again, and readers of an earlier version are not disturbed. Parts that no
+wanted version lists any more are left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.operators.ledger import LEDGER_COLUMNS, ledger_with_source, transaction_id
+from saldo.operators.ledger import LEDGER_COLUMNS, ledger_with_source, movement_rejects, with_short_ids, with_transaction_ids
 from saldo.operators.reports import monthly_account_balances
 from saldo.plans.migration import PARTITION_COLUMN, read_ledger, write_ledger
 from saldo.schemas import LEDGER
 from saldo.storage import Workspace, finished_folders, new_name
 
-_FOLDERS = f"{PARTITION_COLUMN} date, folder string"
+_PARTS = f"{PARTITION_COLUMN} date, folder string"
+
+#: A month with so many parts is gathered by the next merge.
+MOST_PARTS = 8
 
 
 def _versions(spark: SparkSession, location: str) -> dict[int, str]:
@@ -41,27 +49,40 @@ def ledger_versions(spark: SparkSession, location: str) -> list[int]:
     return sorted(_versions(spark, location))
 
 
-def _folders(spark: SparkSession, location: str, version: int | None) -> dict:
+def _parts(spark: SparkSession, location: str, version: int | None) -> list[tuple]:
+    """The month and the folder of each part of the ledger."""
     versions = _versions(spark, location)
     if version is None and not versions:
-        return {}
-    listed = spark.read.schema(_FOLDERS).parquet(versions[max(versions) if version is None else version])
-    return dict(map(tuple, listed.collect()))
+        return []
+    listed = spark.read.schema(_PARTS).parquet(versions[max(versions) if version is None else version])
+    return [tuple(part) for part in listed.collect()]
 
 
-def _read(spark: SparkSession, folders: dict, months=None) -> DataFrame:
-    """The ledger's rows in some months, or in all."""
-    names = [
-        f"{folder}/{PARTITION_COLUMN}={month or '__HIVE_DEFAULT_PARTITION__'}"
-        for month, folder in folders.items()
-        if months is None or month in months
-    ]
+def _read(spark: SparkSession, parts: list[tuple]) -> DataFrame:
+    names = [f"{folder}/{PARTITION_COLUMN}={month or '__HIVE_DEFAULT_PARTITION__'}" for month, folder in parts]
     return spark.read.schema(LEDGER).parquet(*names) if names else spark.createDataFrame([], LEDGER)
 
 
+def _holding(spark: SparkSession, parts: list[tuple], ids: DataFrame) -> list[tuple]:
+    """The parts that hold any of these movements. A folder goes through the join as its name's checksum."""
+    if not parts:
+        return []
+    name = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+    rows = _read(spark, parts).select("transaction_id", F.trunc("requested_at", "month").alias("month"), F.crc32(name).alias("folder"))
+    found = set(map(tuple, _matching(rows, ids, "left_semi").select("month", "folder").distinct().collect()))
+    return [(month, folder) for month, folder in parts if (month, crc32(folder.rsplit("/", 1)[1].encode())) in found]
+
+
+def _matching(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The rows, with short ids, that are among these movements (``left_semi``) or not (``left_anti``)."""
+    short = with_short_ids(rows)
+    same = (short["id_table"] == ids["table"]) & short["id_number"].eqNullSafe(ids["number"])
+    return short.join(ids, same, how)
+
+
 def merged_ledger(spark: SparkSession, location: str, version: int | None = None) -> DataFrame:
     """The stored ledger after the last finished merge, or after an earlier one."""
-    return _read(spark, _folders(spark, location, version))
+    return _read(spark, _parts(spark, location, version))
 
 
 def balances_as_known(spark: SparkSession, location: str, versions: Iterable[int] | None = None) -> DataFrame:
@@ -95,28 +116,26 @@ def merge_delivery(
     have to run one after the other.
     """
     location = location.rstrip("/")
-    delivered = {
-        "transfer_ins": transfer_ins.dropDuplicates(["id"]),
-        "transfer_outs": transfer_outs.dropDuplicates(["id"]),
-        "pix_movements": pix_movements.dropDuplicates(["id"]),
-    }
-    folders = _folders(spark, location, None)
-    with Workspace(spark, "merge") as work:
-        ids = [rows.select(transaction_id(F.lit(name), "id").alias("transaction_id")) for name, rows in delivered.items()]
-        ids = work.stored(ids[0].union(ids[1]).union(ids[2]))
-        arrived = work.stored(ledger_with_source(*delivered.values(), d_time).select(*LEDGER_COLUMNS))
-
-        month = F.trunc("requested_at", "month").alias("month")
-        earlier = _read(spark, folders).select("transaction_id", month).join(ids, "transaction_id", "left_semi").select("month")
-        touched = {row.month for row in earlier.union(arrived.select(month)).distinct().collect()}
+    delivered = transfer_ins, transfer_outs, pix_movements
+    parts = _parts(spark, location, None)
+    folder = f"{location}/months/{new_name()}"
+    arrived, kept = f"{folder}-arrived", f"{folder}-kept"
+    write_ledger(ledger_with_source(*[rows.dropDuplicates(["id"]) for rows in delivered], d_time).select(*LEDGER_COLUMNS), arrived)
 
-        kept = _read(spark, folders, touched).join(ids, "transaction_id", "left_anti")
-        folder = f"{location}/months/{new_name()}"
-        write_ledger(kept.select(*LEDGER_COLUMNS).union(arrived), folder)
-
-    written = {row[0]: folder for row in read_ledger(spark, folder).select(PARTITION_COLUMN).distinct().collect()}
-    current = {m: f for m, f in folders.items() if m not in touched} | written
+    with Workspace(spark, "merge") as work:
+        rejected = work.stored(movement_rejects(*delivered).select("source_table", "id"))
+        stored = with_short_ids(read_ledger(spark, arrived).select("transaction_id"))
+        ids = stored.union(rejected).toDF("table", "number")
+        months = Counter(month for month, _ in parts)
+        crowded = [part for part in parts if months[part[0]] >= MOST_PARTS]
+        replaced = {*_holding(spark, parts, ids), *crowded}
+        if replaced:
+            write_ledger(with_transaction_ids(_matching(_read(spark, list(replaced)), ids, "left_anti")), kept)
+
+    current = [part for part in parts if part not in replaced]
+    for written in (arrived, kept) if replaced else (arrived,):
+        current += [(row[0], written) for row in read_ledger(spark, written).select(PARTITION_COLUMN).distinct().collect()]
     version = max(_versions(spark, location), default=0) + 1
-    listed = spark.createDataFrame(list(current.items()), _FOLDERS).coalesce(1)
+    listed = spark.createDataFrame(current, _PARTS).coalesce(1)
     listed.write.parquet(f"{location}/versions/version-{version}-{new_name()}")
     return version

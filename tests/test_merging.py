@@ -102,3 +102,17 @@ def test_balances_as_known_stay_as_they_were(spark, scratch):
     assert known([1]) == [(1, 10, 1, 5.0)]
     with pytest.raises(ValueError, match="number 3"):
         merging.balances_as_known(spark, scratch, [2, 3])
+
+
+def test_a_merge_writes_only_parts_with_earlier_versions_again(spark, scratch, monkeypatch):
+    def merge(number, amount=5):
+        merging.merge_delivery(spark, scratch, *bank_of(spark, transfer_ins=[(number, 10, Decimal(amount), 2, "2", "a")]))
+        return set(merging.merged_ledger(spark, scratch).inputFiles())
+
+    first = merge(1)
+    second = merge(2)
+    assert first < second
+    assert merge(2, 6) & second == first
+    monkeypatch.setattr(merging, "MOST_PARTS", 2)
+    assert not merge(3) & second
+    assert stored(spark, scratch) == {f"transfer_ins:{n}": (amount, "2020-01") for n, amount in ((1, 5), (2, 6), (3, 5))}
