@@ -135,6 +135,7 @@ def attach_timestamps(rows: DataFrame, d_time: DataFrame, many_missing: bool = F
     Unknown or null keys give null timestamps and keep their row. With
     ``many_missing``, rows without a completion key are dealt out over all
     tasks of the join instead of meeting in the one that a null hashes to.
+    The request key comes last: large results stay partitioned by it.
     """
     lookup = time_lookup(d_time)
     requested = lookup.select(F.col("time_id").alias("_rk"), F.col("action_timestamp").alias("requested_at"))
@@ -143,9 +144,7 @@ def attach_timestamps(rows: DataFrame, d_time: DataFrame, many_missing: bool = F
     if many_missing:
         spread = F.coalesce("completed_key", F.xxhash64(*rows.columns))
         completion = (spread == completed["_ck"]) & F.col("completed_key").isNotNull()
-    joined = rows.join(requested, rows["requested_key"] == requested["_rk"], "left").join(
-        completed, completion, "left"
-    )
+    joined = rows.join(completed, completion, "left").join(requested, F.col("requested_key") == requested["_rk"], "left")
     return joined.select(*rows.columns, "requested_at", "completed_at")
 
 
@@ -156,11 +155,18 @@ _LABELS = {
 }
 
 
-def _labelled_with_timestamps(rows: DataFrame, d_time: DataFrame, many_missing: bool = False) -> DataFrame:
-    """``attach_timestamps`` for rows with labels, which go through its shuffles as short numbers instead of texts."""
+def _labelled_with_timestamps(rows: DataFrame, d_time: DataFrame, many_missing: bool = False, once: bool = False) -> DataFrame:
+    """``attach_timestamps`` for rows with labels, which go through its shuffles as short numbers instead of texts.
+
+    With ``once``, copies of a movement are dropped. They have one request
+    key, so they meet where its timestamp is looked up, without a shuffle of
+    their own.
+    """
     texts = {name: F.array(*map(F.lit, known)) for name, known in _LABELS.items()}
     numbered = rows.withColumns({name: F.array_position(known, F.col(name)).cast("int") for name, known in texts.items()})
     resolved = attach_timestamps(numbered, d_time, many_missing)
+    if once:
+        resolved = resolved.dropDuplicates(["source_table", "id", "requested_key"])
     return resolved.withColumns({name: F.get(known, F.col(name) - 1) for name, known in texts.items()})
 
 
@@ -209,8 +215,13 @@ def ledger_with_source(
     pix_movements: DataFrame,
     d_time: DataFrame,
     pix_labels: str = DIRECTIONAL,
+    once: bool = False,
 ) -> DataFrame:
-    """The unified ledger plus the source_table and source id of every row."""
+    """The unified ledger plus the source_table and source id of every row.
+
+    With ``once``, rows with one source table and id have to be copies, and
+    only one of them stays.
+    """
     if pix_labels not in (DIRECTIONAL, FLAT):
         raise ValueError(f"pix_labels must be {DIRECTIONAL!r} or {FLAT!r}, not {pix_labels!r}")
     rows = movement_rows(transfer_ins, transfer_outs, pix_movements).where(_kept())
@@ -228,7 +239,7 @@ def ledger_with_source(
         "completed_key",
         status_or_null("status_raw").alias("status"),
     )
-    resolved = _labelled_with_timestamps(typed, d_time)
+    resolved = _labelled_with_timestamps(typed, d_time, once=once)
     return resolved.select(
         transaction_id("source_table", "id").alias("transaction_id"),
         "account_id",

@@ -7,7 +7,8 @@ fails cleaning.
 The ledger consists of parts, each a request month's rows from one merge. A
 delivery costs what it touches: its own rows become new parts, one pass over
 the ledger's id column finds the parts that hold earlier versions, and only
-these are written again without them. A month that has come to many parts is
+these are written again without them. A delivery's rows are written by the
+tasks that looked up their times. A month that has come to many parts is
 gathered into one.
 
 Nothing is changed in place. New parts are written beside the old ones, and
@@ -120,7 +121,7 @@ def merge_delivery(
     parts = _parts(spark, location, None)
     folder = f"{location}/months/{new_name()}"
     arrived, kept = f"{folder}-arrived", f"{folder}-kept"
-    write_ledger(ledger_with_source(*[rows.dropDuplicates(["id"]) for rows in delivered], d_time).select(*LEDGER_COLUMNS), arrived)
+    write_ledger(ledger_with_source(*delivered, d_time, once=True).select(*LEDGER_COLUMNS), arrived, False)
 
     with Workspace(spark, "merge") as work:
         rejected = work.stored(movement_rejects(*delivered).select("source_table", "id"))

@@ -104,6 +104,17 @@ def test_balances_as_known_stay_as_they_were(spark, scratch):
         merging.balances_as_known(spark, scratch, [2, 3])
 
 
+def test_copies_are_dropped_without_a_shuffle_of_their_own(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    x = read_extracts(session, data_dir("sf0.001"))
+    movements = [t.union(t.where("id % 2 = 0")) for t in (x.transfer_ins, x.transfer_outs, x.pix_movements)]
+    every, once = (ledger.ledger_with_source(*movements, x.d_time, once=o) for o in (False, True))
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (every, once)]
+    assert shuffles[0] == shuffles[1] > 0
+    assert normalise(once.collect()) == normalise(every.distinct().collect())
+
+
 def test_a_merge_writes_only_parts_with_earlier_versions_again(spark, scratch, monkeypatch):
     def merge(number, amount=5):
         merging.merge_delivery(spark, scratch, *bank_of(spark, transfer_ins=[(number, 10, Decimal(amount), 2, "2", "a")]))
